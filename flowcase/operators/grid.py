@@ -9,6 +9,8 @@ per-block aggregates share the one exchange on ``process_id``.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -50,6 +52,28 @@ RELATIONS = (
 MIN_WIDTH = 3
 
 
+@dataclass(frozen=True)
+class SheetLayout:
+    """Where an export layout puts an object's header cells and its role rows.
+
+    ``name_offset`` and ``type_offset`` count rows above the marker; a role
+    row is one whose ``role_type_col`` equals ``Role``, naming the role in
+    ``role_name_col``.
+    """
+
+    name_offset: int = NAME_OFFSET
+    type_offset: int = TYPE_OFFSET
+    id_offset: int = ID_OFFSET
+    role_type_col: str = "c2"
+    role_name_col: str = "c1"
+
+
+# The current export layout, and the older one (name and type right above the
+# marker; role rows carry 'Role' in the second cell and the name in the first).
+CURRENT_LAYOUT = SheetLayout()
+LEGACY_LAYOUT = SheetLayout(name_offset=1, type_offset=1, role_type_col="c1", role_name_col="c0")
+
+
 def relation_column(relation: str) -> str:
     return relation.replace(" ", "_")
 
@@ -90,7 +114,7 @@ def segment_blocks(rows: DataFrame) -> DataFrame:
     return blocks.where(F.col("block_no") >= 1).select("process_id", "row_no", "block_no", "c0", "c1", "c2")
 
 
-def block_headers(rows: DataFrame) -> DataFrame:
+def block_headers(rows: DataFrame, layout: SheetLayout = CURRENT_LAYOUT) -> DataFrame:
     """Per marker row: group, name, type, identifier and the block's row span."""
     w = Window.partitionBy("process_id").orderBy("row_no")
     framed = rows.where(F.col("width") >= MIN_WIDTH).select(
@@ -98,9 +122,9 @@ def block_headers(rows: DataFrame) -> DataFrame:
         "row_no",
         "c0",
         F.col("c1").alias("group_name"),
-        F.lag("c0", NAME_OFFSET).over(w).alias("name"),
-        F.lag("c1", TYPE_OFFSET).over(w).alias("type"),
-        F.lead("c1", ID_OFFSET).over(w).alias("object_id"),
+        F.lag("c0", layout.name_offset).over(w).alias("name"),
+        F.lag("c1", layout.type_offset).over(w).alias("type"),
+        F.lead("c1", layout.id_offset).over(w).alias("object_id"),
         F.max("row_no").over(Window.partitionBy("process_id")).alias("last_row"),
     )
     markers = framed.where(_is_marker())
@@ -155,7 +179,7 @@ def unique_objects(headers: DataFrame, exclude: str = FOUR_EYE) -> DataFrame:
     )
 
 
-def role_owners(rows: DataFrame) -> DataFrame:
+def role_owners(rows: DataFrame, layout: SheetLayout = CURRENT_LAYOUT) -> DataFrame:
     """Per process and role: c1 of the first owner row after the role's last mention, else ''."""
     after = Window.partitionBy("process_id").orderBy(F.col("row_no").desc()).rowsBetween(
         Window.unboundedPreceding, -1
@@ -164,12 +188,12 @@ def role_owners(rows: DataFrame) -> DataFrame:
     marked = rows.select(
         "process_id",
         "row_no",
-        "c1",
-        "c2",
+        F.col(layout.role_name_col).alias("role_name"),
+        F.col(layout.role_type_col).alias("role_type"),
         F.last(owner_row, ignorenulls=True).over(after).getField("owner").alias("next_owner"),
     )
-    mentions = marked.where((F.col("c2") == ROLE_TYPE) & F.col("c1").isNotNull())
-    return mentions.groupBy("process_id", F.col("c1").alias("role")).agg(
+    mentions = marked.where((F.col("role_type") == ROLE_TYPE) & F.col("role_name").isNotNull())
+    return mentions.groupBy("process_id", F.col("role_name").alias("role")).agg(
         F.coalesce(F.max_by("next_owner", "row_no"), F.lit("")).alias("owner")
     )
 
@@ -189,11 +213,12 @@ def object_relations(blocks: DataFrame, relations=RELATIONS) -> DataFrame:
     return grouped.select("process_id", "block_no", *cols)
 
 
-def object_role_app(blocks: DataFrame, owners: DataFrame) -> DataFrame:
+def object_role_app(blocks: DataFrame, owners: DataFrame, layout: SheetLayout = CURRENT_LAYOUT) -> DataFrame:
     """Per block: the first role as ``<role> - <owner>`` and the first supporting application."""
+    is_role = F.col(layout.role_type_col) == ROLE_TYPE
     firsts = blocks.groupBy("process_id", "block_no").agg(
-        F.min_by("c1", F.when(F.col("c2") == ROLE_TYPE, F.col("row_no"))).alias("role_name"),
-        F.min(F.when(F.col("c2") == ROLE_TYPE, F.col("row_no"))).alias("role_row"),
+        F.min_by(layout.role_name_col, F.when(is_role, F.col("row_no"))).alias("role_name"),
+        F.min(F.when(is_role, F.col("row_no"))).alias("role_row"),
         F.min_by("c1", F.when(F.col("c0") == SUPPORTED_BY, F.col("row_no"))).alias("application"),
     )
     joined = firsts.join(

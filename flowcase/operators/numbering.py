@@ -12,18 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from flowcase.session import shared_dir
 
-def number_rows(df: DataFrame, order_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
-    """Add ``out_col`` = 1..n following ascending ``order_col`` (unique, non-null keys).
 
-    The range-partitioned, locally numbered rows are checkpointed so that the
-    count pass and the numbering pass see the same partitioning.
+def number_rows(
+    df: DataFrame, order_cols: str | list[str], out_col: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``out_col`` = 1..n following ascending ``order_cols`` (a unique, non-null key).
+
+    The range-partitioned, locally numbered rows are checkpointed to the
+    shared checkpoint folder so that the count pass and the numbering pass see
+    the same partitioning, also after a lost executor.
     """
     spark = df.sparkSession
+    shared_dir(spark)
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in cols]).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col))
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols))
     ).checkpoint(eager=True)
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

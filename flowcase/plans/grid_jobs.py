@@ -1,123 +1,171 @@
-"""Process-model jobs: from sheet rows to objects, graphs, ordered steps and cases."""
+"""Process-model jobs: from sheet rows to objects, graphs, ordered steps and cases.
+
+A :class:`GridModel` holds the tables of one folder's process grids.  The
+tables that fan out to several later steps (de-duplicated rows, the object
+graph before and after rewiring, the ordered steps) are landed once with a
+reliable checkpoint, so no step recomputes another's lineage.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowcase.operators import cases as C
 from flowcase.operators import graph as G
 from flowcase.operators import grid as R
 from flowcase.operators.sheets import sheet_table as _sheet_table
+from flowcase.session import land
 from flowcase.sources.tables import read_table
 
 
-def rows(spark: SparkSession, root: str) -> DataFrame:
-    return R.cell_rows(read_table(spark, root, "sheet_cells"))
+class GridModel:
+    """Lazily built, landed tables of the process grids in ``cells``."""
+
+    def __init__(self, cells: DataFrame, layout: R.SheetLayout = R.CURRENT_LAYOUT, marker: str = G.START_MARKER):
+        self.sheet_cells = cells
+        self.layout = layout
+        self.marker = marker
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return land(R.cell_rows(self.sheet_cells))
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return R.segment_blocks(self.rows)
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return R.block_headers(self.rows, self.layout)
+
+    @cached_property
+    def objects(self) -> DataFrame:
+        return R.unique_objects(self.headers)
+
+    @cached_property
+    def owners(self) -> DataFrame:
+        return R.role_owners(self.rows, self.layout)
+
+    @cached_property
+    def relations(self) -> DataFrame:
+        return R.object_relations(self.blocks)
+
+    @cached_property
+    def role_app(self) -> DataFrame:
+        return R.object_role_app(self.blocks, self.owners, self.layout)
+
+    @cached_property
+    def adjacency(self) -> DataFrame:
+        return land(G.object_adjacency(self.objects, self.relations))
+
+    @cached_property
+    def rewired(self) -> DataFrame:
+        return land(G.rewire_rules(self.adjacency))
+
+    @cached_property
+    def order(self) -> DataFrame:
+        return G.process_order(self.rewired, self.marker)
+
+    @cached_property
+    def steps(self) -> DataFrame:
+        """Ordered steps (with their application), landed because cases, labels and payloads all read them."""
+        carried = self.objects.select("process_id", "ord", "block_no", "object_id", "name", "type")
+        return land(C.process_steps(carried, self.role_app, self.order))
+
+
+def model(spark: SparkSession, root: str) -> GridModel:
+    return GridModel(read_table(spark, root, "sheet_cells"))
 
 
 def segment_blocks(spark: SparkSession, root: str) -> DataFrame:
-    return R.segment_blocks(rows(spark, root))
+    return model(spark, root).blocks
 
 
 def block_headers(spark: SparkSession, root: str) -> DataFrame:
-    return R.block_headers(rows(spark, root))
+    return model(spark, root).headers
 
 
 def unique_objects(spark: SparkSession, root: str) -> DataFrame:
-    return R.unique_objects(R.block_headers(rows(spark, root)))
+    return model(spark, root).objects
 
 
 def role_owners(spark: SparkSession, root: str) -> DataFrame:
-    return R.role_owners(rows(spark, root))
+    return model(spark, root).owners
 
 
 def object_relations(spark: SparkSession, root: str) -> DataFrame:
-    return R.object_relations(R.segment_blocks(rows(spark, root)))
+    return model(spark, root).relations
 
 
 def object_role_app(spark: SparkSession, root: str) -> DataFrame:
-    r = rows(spark, root)
-    return R.object_role_app(R.segment_blocks(r), R.role_owners(r))
-
-
-def _adjacency(r: DataFrame) -> DataFrame:
-    objects = R.unique_objects(R.block_headers(r))
-    return G.object_adjacency(objects, R.object_relations(R.segment_blocks(r)))
+    return model(spark, root).role_app
 
 
 def object_adjacency(spark: SparkSession, root: str) -> DataFrame:
-    return _adjacency(rows(spark, root))
-
-
-def _rewired(r: DataFrame) -> DataFrame:
-    return G.rewire_rules(_adjacency(r))
+    return model(spark, root).adjacency
 
 
 def rewire_rules(spark: SparkSession, root: str) -> DataFrame:
-    return _rewired(rows(spark, root))
+    return model(spark, root).rewired
 
 
 def start_nodes(spark: SparkSession, root: str, marker: str = G.START_MARKER) -> DataFrame:
-    return G.start_nodes(_rewired(rows(spark, root)), marker)
+    return G.start_nodes(model(spark, root).rewired, marker)
 
 
-def process_order(spark: SparkSession, root: str, marker: str = G.START_MARKER) -> DataFrame:
+def process_order(spark: SparkSession, root: str) -> DataFrame:
     """Objects with their walk position, names and types attached."""
-    rewired = _rewired(rows(spark, root))
-    order = G.process_order(rewired, marker)
-    return rewired.join(order, ["process_id", "ord"]).select(
+    m = model(spark, root)
+    return m.rewired.join(m.order, ["process_id", "ord"]).select(
         "process_id", "object_id", "ord", "name", "type", "walk_pos"
     )
 
 
 def process_reachability(spark: SparkSession, root: str, marker: str = G.START_MARKER) -> DataFrame:
-    return G.process_reachability(_rewired(rows(spark, root)), marker)
+    return G.process_reachability(model(spark, root).rewired, marker)
 
 
 def process_cycles(spark: SparkSession, root: str) -> DataFrame:
-    return G.process_cycles(_rewired(rows(spark, root)))
-
-
-def steps_from_rows(r: DataFrame, marker: str = G.START_MARKER) -> DataFrame:
-    objects = R.unique_objects(R.block_headers(r))
-    blocks = R.segment_blocks(r)
-    role_app = R.object_role_app(blocks, R.role_owners(r))
-    rewired = G.rewire_rules(G.object_adjacency(objects, R.object_relations(blocks)))
-    return C.process_steps(objects, role_app, G.process_order(rewired, marker))
+    return G.process_cycles(model(spark, root).rewired)
 
 
 def process_steps(spark: SparkSession, root: str) -> DataFrame:
-    return steps_from_rows(rows(spark, root)).select("process_id", "object_id", "step", "role", "step_no")
+    return model(spark, root).steps.select("process_id", "object_id", "step", "role", "step_no")
 
 
 def case_applications(spark: SparkSession, root: str) -> DataFrame:
-    return C.case_applications(steps_from_rows(rows(spark, root)))
+    return C.case_applications(model(spark, root).steps)
 
 
 def application_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return C.application_coverage(steps_from_rows(rows(spark, root)))
+    return C.application_coverage(model(spark, root).steps)
 
 
 def process_owner_account(spark: SparkSession, root: str) -> DataFrame:
-    return C.process_owner_account(rows(spark, root), read_table(spark, root, "owner_accounts"))
+    return C.process_owner_account(model(spark, root).rows, read_table(spark, root, "owner_accounts"))
 
 
 def owner_mapping_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return C.owner_mapping_gaps(rows(spark, root), read_table(spark, root, "owner_accounts"))
+    return C.owner_mapping_gaps(model(spark, root).rows, read_table(spark, root, "owner_accounts"))
+
+
+def _process_ids(spark: SparkSession, root: str) -> DataFrame:
+    return C.process_ids(read_table(spark, root, "sheet_cells"))
 
 
 def process_location(spark: SparkSession, root: str, test_root: str = C.TEST_ROOT) -> DataFrame:
-    r = rows(spark, root)
-    return C.process_location(C.process_ids(r), read_table(spark, root, "process_registry"), test_root)
+    return C.process_location(_process_ids(spark, root), read_table(spark, root, "process_registry"), test_root)
 
 
 def process_url(spark: SparkSession, root: str) -> DataFrame:
-    return C.process_url(C.process_ids(rows(spark, root)), read_table(spark, root, "process_registry"))
+    return C.process_url(_process_ids(spark, root), read_table(spark, root, "process_registry"))
 
 
 def pending_processes(spark: SparkSession, root: str) -> DataFrame:
-    return C.pending_processes(C.process_ids(rows(spark, root)), read_table(spark, root, "process_registry"))
+    return C.pending_processes(_process_ids(spark, root), read_table(spark, root, "process_registry"))
 
 
 def sheet_table(spark: SparkSession, root: str) -> DataFrame:
-    return _sheet_table(rows(spark, root))
+    return _sheet_table(R.cell_rows(read_table(spark, root, "sheet_cells")))

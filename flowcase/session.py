@@ -56,3 +56,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     running query may still be reading.
     """
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex}"
+
+
+def land(df):
+    """Store ``df`` once in the shared checkpoint folder and continue from the stored copy.
+
+    Used where several later steps read one intermediate table: without it,
+    each reader would recompute the table's whole lineage, and a lost
+    executor would recompute it again.  Reliable checkpoints survive executor
+    loss; they are never written to machine-local storage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

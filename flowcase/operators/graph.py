@@ -171,9 +171,10 @@ def walk_order(names: list, prevs: list, nexts: list, starts: list[int]) -> list
     by_name: dict = defaultdict(list)
     by_single_prev: dict = defaultdict(list)
     for idx in range(n):
-        by_name[names[idx]].append(idx)
+        if names[idx] is not None:
+            by_name[names[idx]].append(idx)
         p = prevs[idx]
-        if len(p) == 1:
+        if len(p) == 1 and p[0] is not None:
             by_single_prev[p[0]].append(idx)
     order = list(starts)
     placed = set(order)
@@ -250,7 +251,8 @@ def reachable_from(names: list, nexts: list, starts: list[int]) -> list[bool]:
     """Objects reachable from ``starts`` by following successor names to every bearer."""
     by_name: dict = defaultdict(list)
     for idx, nm in enumerate(names):
-        by_name[nm].append(idx)
+        if nm is not None:
+            by_name[nm].append(idx)
     seen = [False] * len(names)
     done_names: set = set()
     stack = list(starts)
@@ -299,7 +301,7 @@ def objects_on_cycles(names: list, nexts: list) -> int:
     n = len(names)
     name_ids: dict = {}
     for nm in names:
-        if nm not in name_ids:
+        if nm is not None and nm not in name_ids:
             name_ids[nm] = n + len(name_ids)
     total = n + len(name_ids)
     adj: list[list[int]] = [[] for _ in range(total)]
@@ -308,7 +310,8 @@ def objects_on_cycles(names: list, nexts: list) -> int:
             if nm in name_ids:
                 adj[idx].append(name_ids[nm])
     for idx, nm in enumerate(names):
-        adj[name_ids[nm]].append(idx)
+        if nm is not None:
+            adj[name_ids[nm]].append(idx)
     index = [-1] * total
     low = [0] * total
     on_stack = [False] * total

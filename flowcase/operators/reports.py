@@ -63,15 +63,12 @@ def prune_custom_fields(fetches: DataFrame, keep: Sequence[str] = DEFAULT_KEEP)
     """Per valid fetch, the sorted member names kept and dropped by :func:`prune_members`."""
     names = F.json_object_keys("fields")
     kept = F.array_sort(kept_member_names(F.col("_names"), keep))
+    kept_set = kept_member_names(F.col("_names"), keep)
+    dropped = F.filter(F.col("_names"), lambda n: ~F.array_contains(kept_set, n))
     return (
         fetches.select("fetch_id", "issue_key", names.alias("_names"))
         .where(F.col("_names").isNotNull())
-        .select(
-            "fetch_id",
-            "issue_key",
-            kept.alias("kept_names"),
-            F.array_sort(F.array_except(F.col("_names"), kept)).alias("dropped"),
-        )
+        .select("fetch_id", "issue_key", kept.alias("kept_names"), F.array_sort(dropped).alias("dropped"))
     )
 
 

@@ -372,9 +372,8 @@ def html_escape(col: Column) -> Column:
 def digest_fragment(current: DataFrame) -> DataFrame:
     """Per current issue: its releases and one HTML fragment with heading, link, key, summary, text."""
     kind = I.issue_type()
-    rank = F.coalesce(
-        F.array_position(F.array(*[F.lit(t) for t in DIGEST_TYPES]), kind), F.lit(len(DIGEST_TYPES) + 1)
-    )
+    pos = F.array_position(F.array(*[F.lit(t) for t in DIGEST_TYPES]), kind)
+    rank = F.when(pos > 0, pos).otherwise(F.lit(len(DIGEST_TYPES) + 1))
     heading = F.when(kind.isin(*DIGEST_TYPES), kind).otherwise(F.lit(DIGEST_OTHER))
     body = F.coalesce(html_escape(strip_markup(I.text("description"))), F.lit(""))
     key = html_escape(F.col("issue_key"))

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from flowcase.functions.text import file_name, file_stem
 from flowcase.operators.numbering import number_rows
+from flowcase.operators.ordered import running_counts
 
 OWNER_ATTR = "Process Owner"
 DEFAULT_ACCOUNT = "u100000"
@@ -38,14 +38,14 @@ def process_steps(objects: DataFrame, role_app: DataFrame, order: DataFrame) ->
     steps = carried.where((F.col("type") == "Function") & F.col("application").isNotNull()).join(
         order, ["process_id", "ord"]
     )
-    w = Window.partitionBy("process_id").orderBy("walk_pos")
-    return steps.select(
+    numbered = running_counts(steps, "process_id", "walk_pos", {"step_no": F.lit(True)})
+    return numbered.select(
         "process_id",
         "object_id",
         F.concat(F.col("name"), F.lit(" on "), F.col("application")).alias("step"),
         "role",
         "application",
-        F.row_number().over(w).cast("int").alias("step_no"),
+        "step_no",
     )
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from flowcase.operators.ordered import running_counts
+
 # Marker that opens an object block, and the offsets of the header cells
 # relative to the marker row: name 4 rows above, type 1 above, id 1 below.
 GROUP_MARKER = "Group"
@@ -79,14 +81,14 @@ def relation_column(relation: str) -> str:
 
 
 def cell_rows(sheet_cells: DataFrame) -> DataFrame:
-    """One row per (process_id, row_no), with c0..c2 and the sheet's width.
+    """One row per (process_id, row_no), with c0..c2, the sheet's width and running counts.
 
-    Repeated copies of a row are dropped; ``width`` is the widest row of the
-    process, which is the width of its padded sheet.
+    Repeated copies of a row are dropped.  ``width`` is the widest row of the
+    process (the width of its padded sheet); ``marks`` counts the Group
+    marker rows at or before the row and ``remarks`` the owner rows, both
+    computed without a per-process window (see :mod:`flowcase.operators.ordered`).
     """
-    rows = sheet_cells.dropDuplicates(["process_id", "row_no"])
-    by_process = Window.partitionBy("process_id")
-    return rows.select(
+    rows = sheet_cells.dropDuplicates(["process_id", "row_no"]).select(
         "process_id",
         "sheet",
         "row_no",
@@ -94,7 +96,13 @@ def cell_rows(sheet_cells: DataFrame) -> DataFrame:
         F.try_element_at("cells", F.lit(1)).alias("c0"),
         F.try_element_at("cells", F.lit(2)).alias("c1"),
         F.try_element_at("cells", F.lit(3)).alias("c2"),
-        F.max(F.size("cells")).over(by_process).alias("width"),
+    )
+    return running_counts(
+        rows,
+        "process_id",
+        "row_no",
+        {"marks": F.col("c0") == GROUP_MARKER, "remarks": F.col("c0") == OWNER_ATTR},
+        maxima={"width": F.size("cells"), "last_row": F.col("row_no")},
     )
 
 
@@ -107,37 +115,41 @@ def segment_blocks(rows: DataFrame) -> DataFrame:
 
     Rows before the first marker and sheets narrower than three cells give nothing.
     """
-    w = Window.partitionBy("process_id").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = rows.where(F.col("width") >= MIN_WIDTH).withColumn(
-        "block_no", F.sum(_is_marker().cast("int")).over(w).cast("int")
-    )
-    return blocks.where(F.col("block_no") >= 1).select("process_id", "row_no", "block_no", "c0", "c1", "c2")
+    blocks = rows.where((F.col("width") >= MIN_WIDTH) & (F.col("marks") >= 1))
+    return blocks.select("process_id", "row_no", F.col("marks").alias("block_no"), "c0", "c1", "c2")
 
 
 def block_headers(rows: DataFrame, layout: SheetLayout = CURRENT_LAYOUT) -> DataFrame:
-    """Per marker row: group, name, type, identifier and the block's row span."""
-    w = Window.partitionBy("process_id").orderBy("row_no")
-    framed = rows.where(F.col("width") >= MIN_WIDTH).select(
-        "process_id",
-        "row_no",
-        "c0",
+    """Per marker row: group, name, type, identifier and the block's row span.
+
+    The header cells sit at fixed offsets from the marker, so they are an
+    equi-join of the markers' target rows to the rows on ``(process_id,
+    row_no)`` (a unique key: no skew); the span ends at the block's last row.
+    """
+    wide = rows.where(F.col("width") >= MIN_WIDTH)
+    markers = wide.where(_is_marker()).select(
+        "process_id", F.col("row_no").alias("start_row"), F.col("marks").alias("block_no"),
         F.col("c1").alias("group_name"),
-        F.lag("c0", layout.name_offset).over(w).alias("name"),
-        F.lag("c1", layout.type_offset).over(w).alias("type"),
-        F.lead("c1", layout.id_offset).over(w).alias("object_id"),
-        F.max("row_no").over(Window.partitionBy("process_id")).alias("last_row"),
     )
-    markers = framed.where(_is_marker())
-    wm = Window.partitionBy("process_id").orderBy("row_no")
-    return markers.select(
-        "process_id",
-        F.row_number().over(wm).cast("int").alias("block_no"),
-        "group_name",
-        "name",
-        "type",
-        "object_id",
-        F.col("row_no").alias("start_row"),
-        F.coalesce(F.lead("row_no").over(wm) - 1, F.col("last_row")).cast("int").alias("end_row"),
+    wanted = markers.select(
+        "process_id", "start_row",
+        F.explode(F.array(
+            F.struct(F.lit("name").alias("kind"), (F.col("start_row") - layout.name_offset).alias("row_no")),
+            F.struct(F.lit("type").alias("kind"), (F.col("start_row") - layout.type_offset).alias("row_no")),
+            F.struct(F.lit("object_id").alias("kind"), (F.col("start_row") + layout.id_offset).alias("row_no")),
+        )).alias("t"),
+    ).select("process_id", "start_row", "t.kind", "t.row_no")
+    cells = wanted.join(wide.select("process_id", "row_no", "c0", "c1"), ["process_id", "row_no"]).groupBy(
+        "process_id", "start_row"
+    ).agg(
+        F.max(F.when(F.col("kind") == "name", F.col("c0"))).alias("name"),
+        F.max(F.when(F.col("kind") == "type", F.col("c1"))).alias("type"),
+        F.max(F.when(F.col("kind") == "object_id", F.col("c1"))).alias("object_id"),
+    )
+    ends = segment_blocks(rows).groupBy("process_id", "block_no").agg(F.max("row_no").cast("int").alias("end_row"))
+    return markers.join(cells, ["process_id", "start_row"], "left").join(ends, ["process_id", "block_no"]).select(
+        "process_id", F.col("block_no").cast("int").alias("block_no"), "group_name", "name", "type", "object_id",
+        "start_row", "end_row",
     )
 
 
@@ -167,12 +179,11 @@ def unique_objects(headers: DataFrame, exclude: str = FOUR_EYE) -> DataFrame:
         F.col("last.name").alias("name"),
         F.col("last.type").alias("type"),
     )
-    objects = firsts.unionByName(repeats)
-    w = Window.partitionBy("process_id").orderBy("place")
+    objects = running_counts(firsts.unionByName(repeats), "process_id", "place", {"n": F.lit(True)})
     return objects.select(
         "process_id",
         "object_id",
-        (F.row_number().over(w) - 1).cast("int").alias("ord"),
+        (F.col("n") - 1).cast("int").alias("ord"),
         "block_no",
         "name",
         "type",
@@ -180,21 +191,20 @@ def unique_objects(headers: DataFrame, exclude: str = FOUR_EYE) -> DataFrame:
 
 
 def role_owners(rows: DataFrame, layout: SheetLayout = CURRENT_LAYOUT) -> DataFrame:
-    """Per process and role: c1 of the first owner row after the role's last mention, else ''."""
-    after = Window.partitionBy("process_id").orderBy(F.col("row_no").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
+    """Per process and role: c1 of the first owner row after the role's last mention, else ''.
+
+    ``remarks`` counts owner rows up to each row, so the owner row after the
+    last mention is the owner row with the next ordinal: an equi-join.
+    """
+    mentions = rows.where((F.col(layout.role_type_col) == ROLE_TYPE) & F.col(layout.role_name_col).isNotNull())
+    last = mentions.groupBy("process_id", F.col(layout.role_name_col).alias("role")).agg(
+        F.max_by("remarks", "row_no").alias("seen")
     )
-    owner_row = F.when(F.col("c0") == OWNER_ATTR, F.struct(F.col("c1").alias("owner")))
-    marked = rows.select(
-        "process_id",
-        "row_no",
-        F.col(layout.role_name_col).alias("role_name"),
-        F.col(layout.role_type_col).alias("role_type"),
-        F.last(owner_row, ignorenulls=True).over(after).getField("owner").alias("next_owner"),
+    owners = rows.where(F.col("c0") == OWNER_ATTR).select(
+        "process_id", F.col("remarks").alias("nth"), F.col("c1").alias("owner")
     )
-    mentions = marked.where((F.col("role_type") == ROLE_TYPE) & F.col("role_name").isNotNull())
-    return mentions.groupBy("process_id", F.col("role_name").alias("role")).agg(
-        F.coalesce(F.max_by("next_owner", "row_no"), F.lit("")).alias("owner")
+    return last.join(owners, (last["process_id"] == owners["process_id"]) & (owners["nth"] == last["seen"] + 1), "left").select(
+        last["process_id"], "role", F.coalesce(F.col("owner"), F.lit("")).alias("owner")
     )
 
 

@@ -34,9 +34,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def extract(fetches: DataFrame, day: date, projects: Sequence[str]) -> DataFrame:
     """Current issue per key as of the end of ``day`` (UTC), for keys of the listed projects."""
     end = datetime.combine(day + timedelta(days=1), time(0), tzinfo=timezone.utc)
-    scoped = fetches.where(
-        (F.col("fetched_at") < F.lit(end)) & F.substring_index("issue_key", "-", 1).isin(list(projects))
-    )
+    # key prefixes reach the Parquet scan as StringStartsWith filters
+    in_projects = F.lit(False)
+    for p in projects:
+        in_projects = in_projects | F.col("issue_key").startswith(f"{p}-")
+    scoped = fetches.where((F.col("fetched_at") < F.lit(end)) & in_projects)
     return current_issues(scoped).select(
         F.lit(day).cast("date").alias("day"), "issue_key", "fetch_id", "fields"
     )

@@ -55,3 +55,15 @@ def local_time(utc_wall: Column | str, zone: str = DEPLOYMENT_ZONE) -> Column:
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Signed hours from ``start`` to ``end`` (both wall times of one zone) as a double."""
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end)).cast("double") / F.lit(3_600_000_000.0)
+
+
+# Issue-log fields holding tracker times or dates.
+LOG_TIME_FIELDS = ("lastviewed", "resolutiondate", "updated", "duedate", "created")
+
+
+def parse_timestamps(df, cols=LOG_TIME_FIELDS):
+    """Replace each text column in ``cols`` by its UTC wall time (bare dates as midnight; junk null)."""
+    for c in cols:
+        if c in df.columns:
+            df = df.withColumn(c, iso_or_date_utc(c))
+    return df

@@ -292,6 +292,14 @@ def deployment_dates(deployments: DataFrame, targets: DataFrame, envs: Sequence[
     return writes.groupBy("issue_key").agg(*aggs)
 
 
+def deployment_matrix(dates: DataFrame, envs: Sequence[str] = ENVIRONMENTS, zone: str = "Europe/Luxembourg") -> DataFrame:
+    """One ``<env>_date`` column per environment: the last written text as local wall time."""
+    return dates.select(
+        "issue_key",
+        *[local_time(iso_offset_utc(F.col(f"{e.lower()}_text")), zone).alias(f"{e.lower()}_date") for e in envs],
+    )
+
+
 def missing_deployment_links(matrix: DataFrame) -> DataFrame:
     """Notes for gaps: TEST missing while UAT or PRD is set; UAT missing while PRD is set."""
     for c in ("test_date", "uat_date", "prd_date"):
@@ -308,11 +316,7 @@ def missing_deployment_links(matrix: DataFrame) -> DataFrame:
 def deployment_log(current: DataFrame, zone: str = "Europe/Luxembourg") -> DataFrame:
     """Per deployment issue: local TEST, UAT and PRD dates from its own and linked tickets."""
     deployments = deployment_fields(current)
-    dates = deployment_dates(deployments, current)
-
-    def to_local(c: str) -> Column:
-        return local_time(iso_offset_utc(F.col(c)), zone)
-
+    dates = deployment_matrix(deployment_dates(deployments, current), ENVIRONMENTS, zone)
     matrix = deployments.drop("members", "own_time").join(dates, "issue_key", "left").select(
         "issue_key",
         "environment",
@@ -324,9 +328,9 @@ def deployment_log(current: DataFrame, zone: str = "Europe/Luxembourg") -> DataF
         "application",
         "deployment_type",
         "psp",
-        to_local("test_text").alias("test_date"),
-        to_local("uat_text").alias("uat_date"),
-        to_local("prd_text").alias("prd_date"),
+        "test_date",
+        "uat_date",
+        "prd_date",
     )
     return missing_deployment_links(matrix)
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from flowcase.functions.text import file_stem
 from flowcase.operators import cases as C
 from flowcase.operators import grid as R
-from flowcase.operators import reconcile as X
 from flowcase.plans.grid_jobs import GridModel
 from flowcase.session import run_dir
 from flowcase.sinks.csv_import import export_layout, import_csv_sink, label_width, read_import_csv
@@ -194,8 +193,3 @@ def generate_test_cases_legacy(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_dir(spark, 'generation_legacy')}/import.csv"
     import_csv_sink(model.rows, path, 0)
     return read_import_csv(spark, path)
-
-
-def payload_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Stored payload entries, for inspection next to generated payloads."""
-    return X.store_entries(read_table(spark, root, "payload_saves"))

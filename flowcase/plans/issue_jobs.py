@@ -5,9 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flowcase.functions import issue as I
 from flowcase.operators import issue_metrics as M
 from flowcase.operators import reports as R
 from flowcase.plans.landing import current, current_with_members, quarantined
@@ -117,8 +115,3 @@ def status_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_registry_keys(spark: SparkSession, root: str) -> DataFrame:
     return M.stale_registry_keys(read_table(spark, root, "process_registry"), current_with_members(spark, root))
-
-
-def current_test_types(spark: SparkSession, root: str) -> DataFrame:
-    """Current issues with their type, a small helper view for registry jobs."""
-    return current_with_members(spark, root).select("issue_key", I.issue_type().alias("issuetype"), F.col("members"))

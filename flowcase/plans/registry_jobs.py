@@ -88,10 +88,6 @@ def sort_steps(spark: SparkSession, root: str, by: str = "trigger_order") -> Dat
     return X.sort_steps(read_table(spark, root, "step_snapshots"), by)
 
 
-def registry_keys(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "process_registry").select("issue_key").where(F.col("issue_key") != "")
-
-
 # --------------------------------------------------------------------------- outgoing requests
 
 # Workflow state a newly created test case is moved to.

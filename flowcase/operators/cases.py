@@ -249,3 +249,30 @@ def consolidate(*batches: DataFrame) -> DataFrame:
     for b in batches[1:]:
         out = out.unionByName(b, allowMissingColumns=True)
     return out
+
+
+UNREGISTERED = "unregistered"
+
+
+def case_generation_summary(processes: DataFrame, registry: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per registry tree group: processes, pending ones, cases a run would create, and their steps.
+
+    A process's group is the tree of the first registry row of its file name
+    (``unregistered`` without one); a case is a pending process with a step.
+    """
+    trees = first_registry_row(registry, "filename", ["tree"])
+    pending = pending_processes(processes, registry).select("process_id", F.lit(True).alias("pending"))
+    per_process = steps.groupBy("process_id").agg(F.count(F.lit(1)).alias("n_steps"))
+    joined = (
+        processes.select("process_id", file_name("process_id").alias("filename"))
+        .join(trees, "filename", "left")
+        .join(pending, "process_id", "left")
+        .join(per_process, "process_id", "left")
+    )
+    is_case = F.col("pending").isNotNull() & F.col("n_steps").isNotNull()
+    return joined.groupBy(F.coalesce(F.col("tree"), F.lit(UNREGISTERED)).alias("tree")).agg(
+        F.count(F.lit(1)).alias("n_processes"),
+        F.count(F.col("pending")).alias("n_pending"),
+        F.count(F.when(is_case, 1)).alias("n_cases"),
+        F.coalesce(F.sum(F.when(is_case, F.col("n_steps"))), F.lit(0)).cast("long").alias("n_steps"),
+    )

@@ -169,3 +169,10 @@ def pending_processes(spark: SparkSession, root: str) -> DataFrame:
 
 def sheet_table(spark: SparkSession, root: str) -> DataFrame:
     return _sheet_table(R.cell_rows(read_table(spark, root, "sheet_cells")))
+
+
+def case_generation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Size of the next generation run per tree group, before any request is sent."""
+    return C.case_generation_summary(
+        _process_ids(spark, root), read_table(spark, root, "process_registry"), model(spark, root).steps
+    )

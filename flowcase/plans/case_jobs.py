@@ -124,12 +124,19 @@ def build_cases_legacy(
     return CaseModel(steps, cases, header, rows, payloads)
 
 
+_CASES: dict[tuple[str, str], CaseModel] = {}
+
+
 def _model(spark: SparkSession, root: str) -> CaseModel:
-    return build_cases(
-        read_table(spark, root, "sheet_cells"),
-        read_table(spark, root, "process_registry"),
-        read_table(spark, root, "owner_accounts"),
-    )
+    """The generation run of ``root``, built once per session and input folder."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key not in _CASES:
+        _CASES[key] = build_cases(
+            read_table(spark, root, "sheet_cells"),
+            read_table(spark, root, "process_registry"),
+            read_table(spark, root, "owner_accounts"),
+        )
+    return _CASES[key]
 
 
 def case_ids(spark: SparkSession, root: str) -> DataFrame:

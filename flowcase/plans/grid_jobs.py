@@ -75,8 +75,19 @@ class GridModel:
         return land(C.process_steps(carried, self.role_app, self.order))
 
 
+_MODELS: dict[tuple[str, str], GridModel] = {}
+
+
 def model(spark: SparkSession, root: str) -> GridModel:
-    return GridModel(read_table(spark, root, "sheet_cells"))
+    """The grid model of ``root``'s sheets, built once per session and input folder.
+
+    Its landed tables (rows, object graph, ordered steps) are then shared by
+    every job of the run instead of being rebuilt per report.
+    """
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key not in _MODELS:
+        _MODELS[key] = GridModel(read_table(spark, root, "sheet_cells"))
+    return _MODELS[key]
 
 
 def segment_blocks(spark: SparkSession, root: str) -> DataFrame:

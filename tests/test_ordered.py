@@ -29,7 +29,18 @@ def test_running_counts_match_window(spark):
     assert a == b
 
 
-@pytest.mark.parametrize("name", ["segment_blocks", "block_headers", "unique_objects", "role_owners", "object_role_app"])
+TABLES = {
+    "segment_blocks": "blocks",
+    "block_headers": "headers",
+    "unique_objects": "objects",
+    "role_owners": "owners",
+    "object_role_app": "role_app",
+    "rewire_rules": "rewired",
+}
+
+
+@pytest.mark.parametrize("name", sorted(TABLES))
 def test_grid_with_tiny_chunks(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(ordered, "CHUNK", 5)
-    compare(getattr(grid_jobs, name)(spark, sf001), sf001, sql_for(name))
+    fresh = grid_jobs.GridModel(spark.read.parquet(f"{sf001}/sheet_cells.parquet"))
+    compare(getattr(fresh, TABLES[name]), sf001, sql_for(name))

@@ -5,7 +5,10 @@ at object *names*, which may repeat and may form cycles.  Adjacency and
 rewiring are joins and aggregates; the walk, reachability and cycle search are
 sequential per graph and run as one ``applyInPandas`` task per process over
 the few narrow columns a graph needs (names and neighbour lists), never over
-the cell rows.
+the cell rows.  Reachability and cycle search send graphs with more than
+``TASK_GRAPH_LIMIT`` objects to the distributed searches of
+:mod:`flowcase.operators.graph_search` instead, so no graph, however large,
+is held by one task.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from flowcase.operators import graph_search
 from flowcase.operators.grid import relation_column
 
 # Relation kinds whose targets follow an object, and those that precede it,
@@ -30,6 +34,10 @@ PREV_RELATIONS = ("is created by", "is activated by", "follows", "evaluates", "i
 NO_START = "%"
 
 START_MARKER = "MCO"
+
+# Graphs with more objects than this are searched with joins across tasks;
+# smaller ones in one task each (a graph of this size needs some tens of MB).
+TASK_GRAPH_LIMIT = 200_000
 START_TYPES = ("Function", "Event")
 
 # The per-graph functions below run in Python workers; shipping them by value
@@ -280,14 +288,34 @@ def _unreachable_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.loc[[not x for x in seen], ["process_id", "object_id", "name", "type"]]
 
 
-def process_reachability(rewired: DataFrame, marker: str = START_MARKER) -> DataFrame:
+def split_by_size(graph: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """``(graphs of at most limit objects, graphs of more or None)``.
+
+    The object counts are a partial aggregate, so a process holding most of
+    the rows costs one counter per task; the large graphs are then a small
+    key table that the joins below broadcast once measured.
+    """
+    sizes = graph.groupBy("process_id").agg(F.count(F.lit(1)).alias("_objects"))
+    large = sizes.where(F.col("_objects") > limit).select("process_id")
+    if large.isEmpty():
+        return graph, None
+    return graph.join(large, "process_id", "left_anti"), graph.join(large, "process_id", "left_semi")
+
+
+def process_reachability(
+    rewired: DataFrame, marker: str = START_MARKER, limit: int = TASK_GRAPH_LIMIT
+) -> DataFrame:
     """Objects no start object reaches, for processes that have a start object."""
     graph = rewired.select(
         "process_id", "object_id", "ord", "name", "type", "prev", "next", start_flag(marker).alias("is_start")
     )
-    return graph.groupBy("process_id").applyInPandas(
+    small, large = split_by_size(graph, limit)
+    found = small.groupBy("process_id").applyInPandas(
         _unreachable_group, "process_id string, object_id string, name string, type string"
     )
+    if large is None:
+        return found
+    return found.unionByName(graph_search.unreachable_objects(large))
 
 
 def objects_on_cycles(names: list, nexts: list) -> int:
@@ -365,7 +393,11 @@ def _cycle_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"process_id": [pdf["process_id"].iloc[0]], "cycle_objects": [count]})
 
 
-def process_cycles(rewired: DataFrame) -> DataFrame:
+def process_cycles(rewired: DataFrame, limit: int = TASK_GRAPH_LIMIT) -> DataFrame:
     """Processes whose successor graph has a directed cycle, with the objects on cycles."""
     graph = rewired.select("process_id", "ord", "name", "prev", "next")
-    return graph.groupBy("process_id").applyInPandas(_cycle_group, "process_id string, cycle_objects long")
+    small, large = split_by_size(graph, limit)
+    found = small.groupBy("process_id").applyInPandas(_cycle_group, "process_id string, cycle_objects long")
+    if large is None:
+        return found
+    return found.unionByName(graph_search.cycle_object_counts(large))

@@ -1,0 +1,163 @@
+"""Reachability and cycle search over process graphs too large for one task.
+
+A process graph normally fits one task, and the per-graph searches in
+:mod:`flowcase.operators.graph` run there in one pass.  A single process may
+however hold a large share of all objects; its graph is then searched here
+with joins and aggregates keyed by ``process_id``, so the work of one graph
+spreads over every task.  Both searches are iterations to a fixed point; each
+level is written to the shared working folder before the next one starts, so
+the lineage stays one level deep and a lost executor recomputes one level.
+
+Edges point at names: an object reaches every object bearing a name listed
+in its ``next``.  The searches keep that two-step form (object -> name ->
+bearers) rather than expanding it into object pairs, so a name borne by many
+objects adds one row per bearer, never one per pair.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowcase.session import land, run_dir
+
+KEY = "process_id"
+
+
+def _read_levels(spark, folders: list[str], schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def unreachable_objects(graph: DataFrame) -> DataFrame:
+    """Objects no start object reaches, for processes with a start object.
+
+    ``graph``: process_id, object_id, ord, name, type, next, is_start.
+    Breadth-first from the starts: each level turns the newly reached
+    objects into the names they list (names seen before are dropped), and
+    those names into the objects bearing them that are not yet reached.
+    """
+    spark = graph.sparkSession
+    objects = land(graph.select(KEY, "object_id", "ord", "name", "type", "next", "is_start"), "search_objects")
+    bearers = objects.where(F.col("name").isNotNull()).select(KEY, F.col("name").alias("nm"), "ord")
+    edges = land(
+        objects.select(KEY, "ord", F.explode(F.array_distinct("next")).alias("nm")).where(F.col("nm").isNotNull()),
+        "search_edges",
+    )
+    base = run_dir(spark, "reach")
+    seen_dirs = [f"{base}/objects-0"]
+    objects.where("is_start").select(KEY, "ord").write.parquet(seen_dirs[0])
+    frontier = spark.read.parquet(seen_dirs[0])
+    name_dirs: list[str] = []
+    level = 0
+    while not frontier.isEmpty():
+        names = frontier.join(edges, [KEY, "ord"]).select(KEY, "nm").distinct()
+        if name_dirs:
+            names = names.join(_read_levels(spark, name_dirs, names.schema), [KEY, "nm"], "left_anti")
+        name_dir = f"{base}/names-{level}"
+        names.write.parquet(name_dir)
+        name_dirs.append(name_dir)
+        names = spark.read.parquet(name_dir)
+        reached = _read_levels(spark, seen_dirs, frontier.schema)
+        nxt = names.join(bearers, [KEY, "nm"]).select(KEY, "ord").distinct().join(reached, [KEY, "ord"], "left_anti")
+        level += 1
+        seen_dir = f"{base}/objects-{level}"
+        nxt.write.parquet(seen_dir)
+        seen_dirs.append(seen_dir)
+        frontier = spark.read.parquet(seen_dir)
+    reached = _read_levels(spark, seen_dirs, frontier.schema)
+    with_start = objects.where("is_start").select(KEY).distinct()
+    return (
+        objects.join(with_start, KEY, "left_semi")
+        .join(reached, [KEY, "ord"], "left_anti")
+        .select(KEY, "object_id", "name", "type")
+    )
+
+
+def cycle_object_counts(graph: DataFrame) -> DataFrame:
+    """Per process with a directed cycle, the number of objects lying on one.
+
+    ``graph``: process_id, ord, name, next.  The graph is the two-step one
+    (object -> name -> bearer; names nobody bears give no edge), whose
+    strongly connected components with more than one node are exactly the
+    cycles of the object graph.  Components are found by colouring: every
+    node takes the greatest node id that reaches it (propagated forward to a
+    fixed point); a node whose colour is its own id roots a component, whose
+    members are the nodes of that colour reaching it backwards.  Found
+    components leave the graph and the rest is coloured again until no node
+    is left.
+    """
+    spark = graph.sparkSession
+    objs = graph.select(KEY, "ord", "name", "next")
+    obj_id = F.format_string("o%011d", F.col("ord"))
+    borne = objs.where(F.col("name").isNotNull()).select(KEY, "name").distinct()
+    listed = objs.select(KEY, obj_id.alias("src"), F.explode(F.array_distinct("next")).alias("name"))
+    to_name = listed.join(borne, [KEY, "name"], "left_semi").select(
+        KEY, "src", F.concat(F.lit("n"), F.col("name")).alias("dst")
+    )
+    to_bearer = objs.where(F.col("name").isNotNull()).select(
+        KEY, F.concat(F.lit("n"), F.col("name")).alias("src"), obj_id.alias("dst")
+    )
+    edges = land(to_name.unionByName(to_bearer), "cycle_edges")
+    ends = edges.select(KEY, F.col("src").alias("node")).union(edges.select(KEY, F.col("dst").alias("node")))
+    nodes = land(ends.distinct(), "cycle_nodes")
+    base = run_dir(spark, "components")
+    found: list[str] = []
+    round_no = 0
+    while not nodes.isEmpty():
+        colours = land(nodes.select(KEY, "node", F.col("node").alias("colour")), "colour")
+        while True:
+            pushed = edges.join(colours.select(KEY, F.col("node").alias("src"), "colour"), [KEY, "src"]).groupBy(
+                KEY, F.col("dst").alias("node")
+            ).agg(F.max("colour").alias("pushed"))
+            updated = colours.join(pushed, [KEY, "node"], "left").select(
+                KEY, "node", F.greatest("colour", F.coalesce("pushed", "colour")).alias("colour"),
+                (F.col("pushed") > F.col("colour")).alias("changed"),
+            )
+            updated = land(updated, "colour")
+            colours = updated.drop("changed")
+            if updated.where("changed").isEmpty():
+                break
+        members_dir = f"{base}/round-{round_no}"
+        frontier = colours.where(F.col("node") == F.col("colour"))
+        level_dirs: list[str] = []
+        level = 0
+        while True:
+            level_dir = f"{members_dir}/level-{level}"
+            frontier.write.parquet(level_dir)
+            level_dirs.append(level_dir)
+            frontier = spark.read.parquet(level_dir)
+            if frontier.isEmpty():
+                break
+            members = _read_levels(spark, level_dirs, frontier.schema)
+            back = edges.join(frontier.select(KEY, F.col("node").alias("dst"), "colour"), [KEY, "dst"]).select(
+                KEY, F.col("src").alias("node"), "colour"
+            )
+            frontier = (
+                back.join(colours, [KEY, "node", "colour"], "left_semi")
+                .distinct()
+                .join(members, [KEY, "node"], "left_anti")
+            )
+            level += 1
+        found.extend(level_dirs)
+        round_no += 1
+        members = _read_levels(spark, level_dirs, colours.schema)
+        nodes = land(nodes.join(members, [KEY, "node"], "left_anti"), "cycle_nodes")
+        edges = land(
+            edges.join(nodes.select(KEY, F.col("node").alias("src")), [KEY, "src"], "left_semi").join(
+                nodes.select(KEY, F.col("node").alias("dst")), [KEY, "dst"], "left_semi"
+            ),
+            "cycle_edges",
+        )
+    if not found:
+        return spark.createDataFrame([], f"{KEY} string, cycle_objects long")
+    components = _read_levels(spark, found, f"{KEY} string, node string, colour string")
+    sizes = components.groupBy(KEY, "colour").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.count(F.when(F.col("node").startswith("o"), True)).alias("objects"),
+    )
+    return (
+        sizes.where(F.col("size") > 1)
+        .groupBy(KEY)
+        .agg(F.sum("objects").cast("long").alias("cycle_objects"))
+        .where(F.col("cycle_objects") > 0)
+    )

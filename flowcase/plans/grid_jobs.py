@@ -30,7 +30,7 @@ class GridModel:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return land(R.cell_rows(self.sheet_cells))
+        return land(R.cell_rows(self.sheet_cells), "sheet_rows")
 
     @cached_property
     def blocks(self) -> DataFrame:
@@ -58,11 +58,11 @@ class GridModel:
 
     @cached_property
     def adjacency(self) -> DataFrame:
-        return land(G.object_adjacency(self.objects, self.relations))
+        return land(G.object_adjacency(self.objects, self.relations), "object_adjacency")
 
     @cached_property
     def rewired(self) -> DataFrame:
-        return land(G.rewire_rules(self.adjacency))
+        return land(G.rewire_rules(self.adjacency), "rewired_objects")
 
     @cached_property
     def order(self) -> DataFrame:
@@ -72,7 +72,7 @@ class GridModel:
     def steps(self) -> DataFrame:
         """Ordered steps (with their application), landed because cases, labels and payloads all read them."""
         carried = self.objects.select("process_id", "ord", "block_no", "object_id", "name", "type")
-        return land(C.process_steps(carried, self.role_app, self.order))
+        return land(C.process_steps(carried, self.role_app, self.order), "process_steps")
 
 
 _MODELS: dict[tuple[str, str], GridModel] = {}

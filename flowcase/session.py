@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -58,13 +58,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex}"
 
 
-def land(df):
-    """Store ``df`` once in the shared checkpoint folder and continue from the stored copy.
+def land(df: DataFrame, name: str = "landed") -> DataFrame:
+    """Store ``df`` once as a parquet table in the shared working folder and continue from it.
 
     Used where several later steps read one intermediate table: without it,
     each reader would recompute the table's whole lineage, and a lost
-    executor would recompute it again.  Reliable checkpoints survive executor
-    loss; they are never written to machine-local storage.
+    executor would recompute it again.  A written table is computed in one
+    pass (a reliable RDD checkpoint computes its input twice unless cached),
+    survives executor loss, and later reads prune columns and push filters
+    to the scan.  It is never written to machine-local storage.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,0 +1,105 @@
+"""The distributed graph searches agree with brute force and with the in-task searches."""
+
+from __future__ import annotations
+
+import random
+
+from flowcase.operators import graph as G
+
+OBJ = "process_id string, object_id string, ord int, name string, type string, prev array<string>, next array<string>"
+
+# Names repeat across objects, one object has no name, and "gone" names no
+# object, so edges fan out, dangle and form self-loops.
+NAMES = ["MCO a", "MCO b", "B", "C", "D", "E", None]
+TARGETS = ["MCO a", "MCO b", "B", "C", "D", "E", "gone"]
+
+
+def _random_graphs(seed: int, count: int):
+    rnd = random.Random(seed)
+    rows = []
+    for p in range(count):
+        n = rnd.randint(1, 9)
+        for i in range(n):
+            rows.append((
+                f"p{p}",
+                f"o{i}",
+                i,
+                rnd.choice(NAMES),
+                rnd.choice(["Function", "Event", "Rule"]),
+                [] if rnd.random() < 0.5 else [rnd.choice(TARGETS)],
+                rnd.sample(TARGETS, rnd.randint(0, 3)),
+            ))
+    return rows
+
+
+def _brute_unreachable(objs):
+    starts = [
+        o for o in objs
+        if o[4] in G.START_TYPES and not o[5] and o[6] and o[3] is not None and G.START_MARKER in o[3]
+    ]
+    if not starts:
+        return set()
+    seen = {o[2] for o in starts}
+    changed = True
+    while changed:
+        changed = False
+        for o in objs:
+            if o[2] in seen:
+                for t in objs:
+                    if t[3] is not None and t[3] in o[6] and t[2] not in seen:
+                        seen.add(t[2])
+                        changed = True
+    return {(o[0], o[1]) for o in objs if o[2] not in seen}
+
+
+def _brute_cycle_objects(objs):
+    succ = {o[2]: {t[2] for t in objs if t[3] is not None and t[3] in o[6]} for o in objs}
+    count = 0
+    for s in succ:
+        stack, seen = list(succ[s]), set()
+        while stack:
+            v = stack.pop()
+            if v not in seen:
+                seen.add(v)
+                stack.extend(succ[v])
+        count += s in seen
+    return count
+
+
+def _by_process(rows):
+    out: dict = {}
+    for r in rows:
+        out.setdefault(r[0], []).append(r)
+    return out
+
+
+def test_distributed_reachability_matches_brute_force(spark):
+    rows = _random_graphs(7, 14)
+    df = spark.createDataFrame(rows, OBJ)
+    expected = set().union(*[_brute_unreachable(objs) for objs in _by_process(rows).values()])
+    distributed = {(r.process_id, r.object_id) for r in G.process_reachability(df, limit=0).collect()}
+    in_task = {(r.process_id, r.object_id) for r in G.process_reachability(df).collect()}
+    assert distributed == expected
+    assert in_task == expected
+
+
+def test_distributed_cycle_search_matches_brute_force(spark):
+    rows = _random_graphs(11, 14)
+    df = spark.createDataFrame(rows, OBJ)
+    expected = {
+        p: c for p, objs in _by_process(rows).items() if (c := _brute_cycle_objects(objs)) > 0
+    }
+    distributed = {r.process_id: r.cycle_objects for r in G.process_cycles(df, limit=0).collect()}
+    in_task = {r.process_id: r.cycle_objects for r in G.process_cycles(df).collect()}
+    assert distributed == expected
+    assert in_task == expected
+
+
+def test_large_and_small_graphs_are_searched_together(spark):
+    # One long cycle and one chain, split at a limit between their sizes.
+    ring = [("ring", f"r{i}", i, f"N{i}", "Function", [], [f"N{(i + 1) % 6}"]) for i in range(6)]
+    chain = [("chain", "c0", 0, "MCO s", "Event", [], ["X"]), ("chain", "c1", 1, "X", "Function", [], []),
+             ("chain", "c2", 2, "Y", "Function", [], [])]
+    df = spark.createDataFrame(ring + chain, OBJ)
+    assert {(r.process_id, r.cycle_objects) for r in G.process_cycles(df, limit=4).collect()} == {("ring", 6)}
+    assert {(r.process_id, r.object_id) for r in G.process_reachability(df, limit=4).collect()} == {("chain", "c2")}

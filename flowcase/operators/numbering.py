@@ -1,9 +1,12 @@
 """Gapless global numbering without a single-partition window.
 
 ``row_number()`` over an unpartitioned window pulls every row into one task.
-Instead the rows are range-partitioned on the ordering key, numbered inside
-each partition, and shifted by the row counts of the partitions before them;
-the per-partition counts are a table with one row per partition.
+Instead the rows are range-partitioned on the ordering key, sorted inside
+each partition and numbered there, then shifted by the row counts of the
+partitions before them; the per-partition counts are a table with one row
+per partition.  The number inside a partition is the low 33 bits of
+``monotonically_increasing_id`` (its documented layout), so numbering adds
+no shuffle after the range exchange.
 """
 
 from __future__ import annotations
@@ -12,7 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from flowcase.session import shared_dir
+from flowcase.session import land
+
+# Mask of the row-in-partition bits of monotonically_increasing_id.
+ROW_BITS = (1 << 33) - 1
 
 
 def number_rows(
@@ -20,18 +26,20 @@ def number_rows(
 ) -> DataFrame:
     """Add ``out_col`` = 1..n following ascending ``order_cols`` (a unique, non-null key).
 
-    The range-partitioned, locally numbered rows are checkpointed to the
-    shared checkpoint folder so that the count pass and the numbering pass see
-    the same partitioning, also after a lost executor.
+    The range-partitioned, locally numbered rows are landed in the shared
+    working folder with their partition id, so that the count pass and the
+    numbering pass see the same split, also after a lost executor.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in cols]).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols))
-    ).checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in cols]).sortWithinPartitions(*cols)
+    local = ranged.select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        ((F.monotonically_increasing_id().bitwiseAND(F.lit(ROW_BITS)) + 1)).alias("_local"),
+    )
+    local = land(local, "numbered")
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

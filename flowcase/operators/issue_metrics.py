@@ -157,3 +157,34 @@ def stale_registry_keys(registry: DataFrame, current: DataFrame) -> DataFrame:
         "first_seq",
         F.when(F.col("present").isNull(), F.lit("missing")).otherwise(F.lit("not_test")).alias("reason"),
     )
+
+
+# Environments in deployment order, and the labels of a pair that runs backwards.
+CHAIN_INVERSIONS = (
+    ("test_date", "uat_date", "TEST after UAT"),
+    ("uat_date", "prd_date", "UAT after PRD"),
+    ("test_date", "prd_date", "TEST after PRD"),
+)
+
+
+def deployment_chain_gaps(current: DataFrame, log: DataFrame) -> DataFrame:
+    """Per release, the deployment issues whose environment dates run backwards.
+
+    ``log`` is the deployment log (one row per deployment issue with its
+    TEST, UAT and PRD dates).  A pair is inverted when both dates are set and
+    the later environment's date is earlier; ``inversions`` lists the
+    inverted pairs in environment order.  An issue is listed once under each
+    release it is planned for (its fix version names), or under a null
+    release when it has none.  The release lookup is a join on the issue key,
+    so no release's issues are gathered into one task.
+    """
+    flags = [F.when(F.col(a) > F.col(b), F.lit(label)) for a, b, label in CHAIN_INVERSIONS]
+    inverted = log.select(
+        "issue_key", "environment", "test_date", "uat_date", "prd_date",
+        F.array_compact(F.array(*flags)).alias("_inv"),
+    ).where(F.size("_inv") > 0)
+    releases = current.select("issue_key", F.explode_outer(I.fix_version_names()).alias("release"))
+    return inverted.join(releases, "issue_key").select(
+        "release", "issue_key", "environment", "test_date", "uat_date", "prd_date",
+        F.array_join("_inv", ", ").alias("inversions"),
+    )

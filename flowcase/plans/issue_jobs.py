@@ -89,6 +89,12 @@ def deployment_lead_time(spark: SparkSession, root: str) -> DataFrame:
     return M.deployment_lead_time(R.deployment_log(current_with_members(spark, root)))
 
 
+def deployment_chain_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Deployments whose TEST, UAT and PRD dates are out of order, per release."""
+    current = current_with_members(spark, root)
+    return M.deployment_chain_gaps(current, R.deployment_log(current))
+
+
 def project_issue_summary(spark: SparkSession, root: str) -> DataFrame:
     return M.project_issue_summary(current_with_members(spark, root))
 

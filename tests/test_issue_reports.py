@@ -119,6 +119,41 @@ def test_deployment_dates_last_write_and_notes(spark):
     assert d3.test_note is None and d3.uat_note is None
 
 
+def test_deployment_chain_gaps_list_backward_dates_per_release(spark):
+    def dep(key, env, t, links=(), versions=None):
+        f = {"issuetype": {"name": "Deployment"}, "customfield_11880": [{"value": env}],
+             "customfield_10091": t, "issuelinks": list(links)}
+        if versions is not None:
+            f["fixVersions"] = [{"name": v} for v in versions]
+        return (key, f, T0)
+    late, early = "2024-07-01T10:00:00.000+0000", "2024-03-01T10:00:00.000+0000"
+    rows = [
+        # TEST after UAT and after PRD, planned for two releases.
+        dep("D-1", "TEST", late, [{"outwardIssue": {"key": "U-1"}}, {"outwardIssue": {"key": "C-1"}}], ["R1", "R2"]),
+        dep("U-1", "UAT", early),
+        ("C-1", {"issuetype": {"name": "Normal Change"}, "customfield_11483": early}, T0),
+        # Equal TEST and UAT dates are in order; no release gives a null release.
+        dep("D-2", "TEST", early, [{"outwardIssue": {"key": "U-2"}}]),
+        dep("U-2", "UAT", early),
+        # UAT after PRD, with no TEST date at all.
+        dep("D-3", "UAT", late, [{"inwardIssue": {"key": "C-2"}}], []),
+        ("C-2", {"issuetype": {"name": "Standard Change"}, "customfield_11483": early}, T0),
+        # Unparsable date: nothing to compare.
+        dep("D-4", "TEST", "soon", [{"outwardIssue": {"key": "U-1"}}]),
+    ]
+    current = current_members(fetches(spark, rows))
+    got = sorted(
+        ((r.release, r.issue_key, r.inversions)
+         for r in M.deployment_chain_gaps(current, R.deployment_log(current)).collect()),
+        key=lambda t: (t[0] or "", t[1]),
+    )
+    assert got == [
+        (None, "D-3", "UAT after PRD"),
+        ("R1", "D-1", "TEST after UAT, TEST after PRD"),
+        ("R2", "D-1", "TEST after UAT, TEST after PRD"),
+    ]
+
+
 def test_prune_keeps_nulls_and_standard_fields(spark):
     f = fetches(spark, [("P-1", {"summary": None, "customfield_10091": None, "customfield_11483": None,
                                  "customfield_99999": None, "customfield_12706": None}, T0)])

@@ -20,7 +20,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from flowcase.operators import graph_search
 from flowcase.operators.grid import relation_column
@@ -158,8 +157,10 @@ def start_flag(marker: str = START_MARKER) -> F.Column:
 def start_nodes(rewired: DataFrame, marker: str = START_MARKER) -> DataFrame:
     """Functions or events with no predecessor, some successor and the marker in the name."""
     starts = rewired.where(start_flag(marker))
-    n = F.count(F.lit(1)).over(Window.partitionBy("process_id"))
-    return starts.select("process_id", "object_id", "ord", "name", (n > 1).alias("multiple_starts"))
+    counts = starts.groupBy("process_id").agg(F.count(F.lit(1)).alias("_starts"))
+    return starts.join(counts, "process_id").select(
+        "process_id", "object_id", "ord", "name", (F.col("_starts") > 1).alias("multiple_starts")
+    )
 
 
 # --------------------------------------------------------------------------- per-graph algorithms

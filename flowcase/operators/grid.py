@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from flowcase.operators.ordered import running_counts
 
@@ -80,15 +79,9 @@ def relation_column(relation: str) -> str:
     return relation.replace(" ", "_")
 
 
-def cell_rows(sheet_cells: DataFrame) -> DataFrame:
-    """One row per (process_id, row_no), with c0..c2, the sheet's width and running counts.
-
-    Repeated copies of a row are dropped.  ``width`` is the widest row of the
-    process (the width of its padded sheet); ``marks`` counts the Group
-    marker rows at or before the row and ``remarks`` the owner rows, both
-    computed without a per-process window (see :mod:`flowcase.operators.ordered`).
-    """
-    rows = sheet_cells.dropDuplicates(["process_id", "row_no"]).select(
+def distinct_rows(sheet_cells: DataFrame) -> DataFrame:
+    """One row per (process_id, row_no), repeated copies dropped, with c0..c2 and the cell count."""
+    return sheet_cells.dropDuplicates(["process_id", "row_no"]).select(
         "process_id",
         "sheet",
         "row_no",
@@ -96,14 +89,32 @@ def cell_rows(sheet_cells: DataFrame) -> DataFrame:
         F.try_element_at("cells", F.lit(1)).alias("c0"),
         F.try_element_at("cells", F.lit(2)).alias("c1"),
         F.try_element_at("cells", F.lit(3)).alias("c2"),
+        F.size("cells").alias("n_cells"),
     )
+
+
+def with_row_counts(rows: DataFrame) -> DataFrame:
+    """Add the sheet's width and running counts to :func:`distinct_rows` output.
+
+    ``width`` is the widest row of the process (the width of its padded
+    sheet); ``marks`` counts the Group marker rows at or before the row and
+    ``remarks`` the owner rows, both computed without a per-process window
+    (see :mod:`flowcase.operators.ordered`).  The per-chunk totals read only
+    the narrow columns, so when ``rows`` is a stored table the second read
+    skips the cells.
+    """
     return running_counts(
         rows,
         "process_id",
         "row_no",
         {"marks": F.col("c0") == GROUP_MARKER, "remarks": F.col("c0") == OWNER_ATTR},
-        maxima={"width": F.size("cells"), "last_row": F.col("row_no")},
-    )
+        maxima={"width": F.col("n_cells"), "last_row": F.col("row_no")},
+    ).drop("n_cells")
+
+
+def cell_rows(sheet_cells: DataFrame) -> DataFrame:
+    """One row per (process_id, row_no), with c0..c2, the sheet's width and running counts."""
+    return with_row_counts(distinct_rows(sheet_cells))
 
 
 def _is_marker() -> F.Column:
@@ -158,23 +169,40 @@ def unique_objects(headers: DataFrame, exclude: str = FOUR_EYE) -> DataFrame:
 
     The first block with an identifier keeps it; when an identifier repeats,
     one more object ``<id>bis`` takes the place of the second block and the
-    values of the last one.
+    values of the last one.  First block, last block and count are partial
+    aggregates per identifier; the second block is the least later block,
+    found by joining the blocks back to their identifier's first one.  So a
+    repeated identifier, however often it repeats, is never one task's group.
     """
-    kept = headers.where(~F.coalesce(F.col("name") == exclude, F.lit(False)))
-    by_id = Window.partitionBy("process_id", "object_id")
-    k = F.row_number().over(by_id.orderBy("block_no"))
-    last = F.max_by(F.struct("block_no", "name", "type"), F.col("block_no")).over(by_id)
-    ranked = kept.select(
-        "process_id", "object_id", "block_no", "name", "type",
-        k.alias("k"), F.count(F.lit(1)).over(by_id).alias("m"), last.alias("last"),
-    )
-    firsts = ranked.where(F.col("k") == 1).select(
-        "process_id", "object_id", F.col("block_no").alias("place"), "block_no", "name", "type"
-    )
-    repeats = ranked.where((F.col("k") == 2) & (F.col("m") >= 2)).select(
-        "process_id",
-        F.concat(F.col("object_id"), F.lit(REPEAT_SUFFIX)).alias("object_id"),
-        F.col("block_no").alias("place"),
+    kept = headers.where(~F.coalesce(F.col("name") == exclude, F.lit(False))).select(
+        "process_id", "object_id", "block_no", "name", "type"
+    )
+    block = F.struct("block_no", "name", "type")
+    stats = kept.groupBy("process_id", "object_id").agg(
+        F.min_by(block, F.col("block_no")).alias("first"),
+        F.max_by(block, F.col("block_no")).alias("last"),
+        F.count(F.lit(1)).alias("m"),
+    )
+    firsts = stats.select(
+        "process_id", "object_id", F.col("first.block_no").alias("place"), F.col("first.block_no").alias("block_no"),
+        F.col("first.name").alias("name"), F.col("first.type").alias("type"),
+    )
+    repeated = stats.where(F.col("m") >= 2).select(
+        F.col("process_id").alias("r_process"), F.col("object_id").alias("r_object"),
+        F.col("first.block_no").alias("first_block"), "last",
+    )
+    later = kept.join(
+        repeated,
+        (kept["process_id"] == repeated["r_process"])
+        & kept["object_id"].eqNullSafe(repeated["r_object"])
+        & (kept["block_no"] > repeated["first_block"]),
+    )
+    repeats = later.groupBy("r_process", "r_object").agg(
+        F.min("block_no").alias("place"), F.first("last").alias("last")
+    ).select(
+        F.col("r_process").alias("process_id"),
+        F.concat(F.col("r_object"), F.lit(REPEAT_SUFFIX)).alias("object_id"),
+        "place",
         F.col("last.block_no").alias("block_no"),
         F.col("last.name").alias("name"),
         F.col("last.type").alias("type"),

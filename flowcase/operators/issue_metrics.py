@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from flowcase.functions import issue as I
 from flowcase.functions.timestamps import hours_between, iso_or_date_utc
 from flowcase.operators.reports import latest_watchers
+from flowcase.operators.numbering import rank_within
 
 # Workflow statuses of a bug that count as closed.
 CLOSED_STATUSES = ("Done", "Closed", "Resolved")
@@ -85,12 +85,21 @@ def dangling_links(current: DataFrame) -> DataFrame:
 
 
 def status_changes(valid: DataFrame) -> DataFrame:
-    """Fetches whose status differs from the previous valid fetch of the same key."""
-    w = Window.partitionBy("issue_key").orderBy("fetched_at", "fetch_id")
+    """Fetches whose status differs from the previous valid fetch of the same key.
+
+    Each fetch is ranked within its key (skew-safe, see ``rank_within``) and
+    joined to the fetch ranked one before it, an equi-join on a unique key.
+    """
     status = F.from_json(F.get_json_object("fields", "$.status"), I.NAMED).getField("name")
     s = valid.select("issue_key", "fetch_id", "fetched_at", status.alias("to_status"))
-    s = s.withColumn("from_status", F.lag("to_status").over(w)).withColumn("n", F.row_number().over(w))
-    return s.where((F.col("n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status"))).select(
+    ranked = rank_within(s, ["issue_key"], ["fetched_at", "fetch_id"], "n")
+    previous = ranked.select(
+        F.col("issue_key").alias("p_key"), (F.col("n") + 1).alias("p_next"), F.col("to_status").alias("from_status")
+    )
+    paired = ranked.join(
+        previous, (ranked["issue_key"] == previous["p_key"]) & (ranked["n"] == previous["p_next"])
+    )
+    return paired.where(~F.col("from_status").eqNullSafe(F.col("to_status"))).select(
         "issue_key", "fetch_id", "fetched_at", "from_status", "to_status"
     )
 

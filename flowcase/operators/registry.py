@@ -15,7 +15,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from flowcase.functions import issue as I
 from flowcase.functions.text import title_filename, tree_group
@@ -101,10 +100,14 @@ def new_registry_rows(
     numbered = number_rows(rows, ["c_page", "c_pos"], "rank")
     max_seq = registry.agg(F.max("seq")).first()[0] or 0
     known = registry.select("filename").distinct().withColumn("known", F.lit(True))
-    earlier = F.row_number().over(Window.partitionBy("filename").orderBy("rank"))
-    out = numbered.join(known, "filename", "left").withColumn("nth", earlier)
+    firsts = numbered.groupBy("filename").agg(F.min("rank").alias("first_rank"))
+    out = numbered.join(known, "filename", "left").join(
+        firsts.withColumnRenamed("filename", "f_name"),
+        numbered["filename"].eqNullSafe(F.col("f_name")),
+    )
     path = F.when(
-        F.col("known").isNull() & (F.col("nth") == 1), F.concat(F.lit(download_dir), F.lit("/"), F.col("filename"))
+        F.col("known").isNull() & (F.col("rank") == F.col("first_rank")),
+        F.concat(F.lit(download_dir), F.lit("/"), F.col("filename")),
     )
     return out.select(
         (F.lit(max_seq) + F.col("rank")).cast("long").alias("seq"),

@@ -30,7 +30,8 @@ class GridModel:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return land(R.cell_rows(self.sheet_cells), "sheet_rows")
+        distinct = land(R.distinct_rows(self.sheet_cells), "distinct_rows")
+        return land(R.with_row_counts(distinct), "sheet_rows")
 
     @cached_property
     def blocks(self) -> DataFrame:

@@ -44,3 +44,16 @@ def test_grid_with_tiny_chunks(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(ordered, "CHUNK", 5)
     fresh = grid_jobs.GridModel(spark.read.parquet(f"{sf001}/sheet_cells.parquet"))
     compare(getattr(fresh, TABLES[name]), sf001, sql_for(name))
+
+
+def test_rank_within_matches_row_number_with_a_hot_key(spark):
+    from flowcase.operators.numbering import rank_within
+
+    rnd = random.Random(5)
+    # Key "hot" holds most rows; one key is null; order values repeat, row ids break ties.
+    rows = [("hot" if rnd.random() < 0.7 else rnd.choice(["a", "b", None]), rnd.randint(0, 9), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, v int, rid int")
+    got = rank_within(df, ["k"], ["v", "rid"], "r")
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("v", "rid")))
+    assert got.columns == ["k", "v", "rid", "r"]
+    assert sorted((r.rid, r.r) for r in got.collect()) == sorted((r.rid, r.r) for r in want.collect())

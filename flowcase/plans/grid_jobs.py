@@ -3,7 +3,8 @@
 A :class:`GridModel` holds the tables of one folder's process grids.  The
 tables that fan out to several later steps (de-duplicated rows, the object
 graph before and after rewiring, the ordered steps) are landed once with a
-reliable checkpoint, so no step recomputes another's lineage.
+Parquet table in the shared working folder, so no step recomputes another's
+lineage.
 """
 
 from __future__ import annotations

@@ -1,10 +1,10 @@
 """Process-model jobs: from sheet rows to objects, graphs, ordered steps and cases.
 
 A :class:`GridModel` holds the tables of one folder's process grids.  The
-tables that fan out to several later steps (de-duplicated rows, the object
-graph before and after rewiring, the ordered steps) are landed once with a
-Parquet table in the shared working folder, so no step recomputes another's
-lineage.
+tables that fan out to several later steps (de-duplicated rows, the unique
+objects, the object graph before and after rewiring, the ordered steps) are
+landed once as Parquet tables in the shared working folder, so no step
+recomputes another's lineage.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ class GridModel:
 
     @cached_property
     def objects(self) -> DataFrame:
-        return R.unique_objects(self.headers)
+        """Unique objects, landed because the adjacency and the steps both read them."""
+        return land(R.unique_objects(self.headers), "unique_objects")
 
     @cached_property
     def owners(self) -> DataFrame:

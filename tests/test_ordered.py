@@ -29,6 +29,19 @@ def test_running_counts_match_window(spark):
     assert a == b
 
 
+
+@pytest.mark.parametrize("depth", [0, 1, 2, 3])
+def test_sums_before_match_window_at_every_depth(spark, depth):
+    rnd = random.Random(11)
+    # One hot key over many blocks, small keys, negative positions and gaps between positions.
+    rows = [("hot", i, rnd.randint(0, 5)) for i in range(-200, 1200, 3)]
+    rows += [(f"k{k}", rnd.randint(-50, 50) * 10 + k, rnd.randint(0, 5)) for k in range(30)]
+    df = spark.createDataFrame(rows, "key string, pos int, v long").dropDuplicates(["key", "pos"])
+    got = ordered._sums_before(df, "key", "pos", ["v"], 4, depth)
+    w = Window.partitionBy("key").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select("key", "pos", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("v"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
 TABLES = {
     "segment_blocks": "blocks",
     "block_headers": "headers",

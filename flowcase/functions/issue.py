@@ -1,7 +1,8 @@
 """Expressions over one tracker issue's ``fields`` JSON.
 
-An issue payload is parsed once into a map of its top-level members, each
-value kept as raw JSON text (``members``).  A member is then read on its own
+An issue payload is parsed once into a struct of its top-level members, each
+value kept as raw JSON text (``members``); stored as Parquet, a report reads
+only the members it uses.  A member is then read on its own
 with the schema that member should have, so a member of an unexpected shape
 (a string where an object belongs) gives null for that member only instead of
 nulling the whole record, which is what a single struct schema would do.
@@ -52,6 +53,20 @@ TEST_STEPS = "customfield_17284"
 EXECUTION = "customfield_17290"
 LOCATION = "customfield_17291"
 
+# Top-level members that reports read.
+MEMBER_NAMES = (
+    "summary", "description", "environment", "issuetype", "project", "status", "priority", "resolution", "assignee",
+    "reporter", "creator", "created", "updated", "resolutiondate", "lastViewed", "duedate", "timeoriginalestimate",
+    "aggregatetimeoriginalestimate", "timeestimate", "aggregatetimeestimate", "timespent", "aggregatetimespent",
+    "workratio", "progress", "aggregateprogress", "votes", "parent", "watches", "labels", "versions", "fixVersions",
+    "subtasks", "issuelinks", DEPLOYMENT_TIME, CHANGE_START, BUSINESS_REPRESENTATIVE, TARGET_ENVIRONMENT,
+    BUSINESS_ANALYSTS, APPLICATIONS, PSP, DURATION, RESPONSIBLE, CASE_APPLICATIONS, DEPLOYMENT_TYPE, TEST_STEPS,
+    EXECUTION, LOCATION,
+)
+
+# Issue type as plain text, so that a filter on it reaches the stored table.
+TYPE_NAME = "type_name"
+
 # Execution codes of a test's latest run.
 EXECUTION_CODES = {0: "PASS", 2: "EXECUTING", 3: "FAIL", 1000: "BLOCKED"}
 OUTCOMES = ("BLOCKED", "PASS", "EXECUTING", "FAIL")
@@ -60,20 +75,24 @@ BROWSE_URL = "https://tracker.portal.example/browse/"
 
 
 def parse_members(fields: Column | str = "fields") -> Column:
-    """Top-level members of the payload as ``map<string,string>``; null unless a JSON object."""
+    """The payload's members as a struct of texts, with the name of the issue type."""
     c = F.col(fields) if isinstance(fields, str) else fields
-    return F.from_json(c, MEMBER_MAP)
+    parsed = F.from_json(c, T.StructType([T.StructField(n, T.StringType()) for n in MEMBER_NAMES]))
+    return parsed.withField(TYPE_NAME, F.from_json(parsed.getField("issuetype"), NAMED).getField("name"))
 
 
 def is_json_object(fields: Column | str = "fields") -> Column:
-    """True when the text parses as a JSON object (never null)."""
+    """True when the text is one JSON object and nothing else (never null)."""
     c = F.col(fields) if isinstance(fields, str) else fields
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    starts_as_object = F.from_json(c, MEMBER_MAP, {"allowSingleQuotes": "false"}).isNotNull()
+    # With a further element after it, text behind the object changes the length.
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    return F.coalesce(starts_as_object & alone, F.lit(False))
 
 
 def text(name: str, members: str = MEMBERS) -> Column:
     """A member's raw text: a string member unquoted, an object or list as JSON."""
-    return F.try_element_at(F.col(members), F.lit(name))
+    return F.col(members).getField(name)
 
 
 def member(name: str, ddl: str, members: str = MEMBERS) -> Column:
@@ -111,7 +130,7 @@ def project_key(members: str = MEMBERS) -> Column:
 
 
 def issue_type(members: str = MEMBERS) -> Column:
-    return name_of("issuetype", members)
+    return text(TYPE_NAME, members)
 
 
 def status_name(members: str = MEMBERS) -> Column:

@@ -5,10 +5,8 @@ at object *names*, which may repeat and may form cycles.  Adjacency and
 rewiring are joins and aggregates; the walk, reachability and cycle search are
 sequential per graph and run as one ``applyInPandas`` task per process over
 the few narrow columns a graph needs (names and neighbour lists), never over
-the cell rows.  Reachability and cycle search send graphs with more than
-``TASK_GRAPH_LIMIT`` objects to the distributed searches of
-:mod:`flowcase.operators.graph_search` instead, so no graph, however large,
-is held by one task.
+the cell rows.  A graph comes from one sheet, whose format ends at about a
+million rows, and each search takes linear time.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcase.operators import graph_search
 from flowcase.operators.grid import relation_column
 
 # Relation kinds whose targets follow an object, and those that precede it,
@@ -34,9 +31,6 @@ NO_START = "%"
 
 START_MARKER = "MCO"
 
-# Graphs with more objects than this are searched with joins across tasks;
-# smaller ones in one task each (a graph of this size needs some tens of MB).
-TASK_GRAPH_LIMIT = 200_000
 START_TYPES = ("Function", "Event")
 
 # The per-graph functions below run in Python workers; shipping them by value
@@ -167,63 +161,34 @@ def start_nodes(rewired: DataFrame, marker: str = START_MARKER) -> DataFrame:
 
 
 def walk_order(names: list, prevs: list, nexts: list, starts: list[int]) -> list[int]:
-    """The step walk of one graph; returns object positions (indices in ``ord`` order).
-
-    ``order`` starts with the start objects and a cursor ``i`` at 0.  Placing
-    an object appends it if absent and advances the cursor.  One round per
-    object: if next(order[i]) is non-empty and unused, place every object
-    bearing each of its names and mark the list used; otherwise backtrack over
-    earlier placed objects, placing those whose prev is exactly that one name.
-    Unplaced objects are appended at the end in ``ord`` order.
+    """Objects of one graph in the order in which the process runs, as positions in ``ord`` order.
+
+    From the start objects the walk follows successor names.  At a dead end it
+    returns to the latest object that others wait for, because its name is all
+    their predecessor list holds.  Objects that no step leads to come last.
+    Every name is followed once and every object returned to once, so the time
+    is linear.
     """
-    n = len(names)
-    by_name: dict = defaultdict(list)
-    by_single_prev: dict = defaultdict(list)
-    for idx in range(n):
-        if names[idx] is not None:
-            by_name[names[idx]].append(idx)
-        p = prevs[idx]
-        if len(p) == 1 and p[0] is not None:
-            by_single_prev[p[0]].append(idx)
-    order = list(starts)
-    placed = set(order)
-    used: set = set()
-    i = 0
-    if order:
-        for _ in range(n):
-            if i >= len(order):
-                break
-            nxt = tuple(nexts[order[i]])
-            if len(nxt) == 0 or nxt in used:
-                s = 1
-                placed_any = False
-                while True:
-                    m = names[order[i - s]]
-                    s += 1
-                    for idx in by_single_prev.get(m, ()):
-                        if idx not in placed:
-                            order.append(idx)
-                            placed.add(idx)
-                            used.add((m,))
-                            i += 1
-                            placed_any = True
-                    if i - s < 0:
-                        break
-                    if placed_any and i - s <= 0:
-                        break
-            else:
-                any_placed = False
-                for nm in nxt:
-                    for idx in by_name.get(nm, ()):
-                        if idx not in placed:
-                            order.append(idx)
-                            placed.add(idx)
-                            i += 1
-                            any_placed = True
-                if any_placed:
-                    used.add(nxt)
-    order.extend(idx for idx in range(n) if idx not in placed)
-    return order
+    bearers: dict[str, list[int]] = defaultdict(list)
+    waiting: dict[str, list[int]] = defaultdict(list)
+    for i, (name, prev) in enumerate(zip(names, prevs, strict=True)):
+        if name is not None:
+            bearers[name].append(i)
+        if len(prev) == 1 and prev[0] is not None:
+            waiting[prev[0]].append(i)
+    placed = dict.fromkeys(starts)
+    trail = list(starts)
+    here = starts[0] if starts else None
+    while here is not None:
+        found = [i for name in dict.fromkeys(nexts[here]) for i in bearers.pop(name, ()) if i not in placed]
+        while trail and not found:
+            found = [i for i in waiting.pop(names[trail[-1]], ()) if i not in placed]
+            if not found:
+                trail.pop()
+        placed.update(dict.fromkeys(found))
+        trail += found
+        here = found[-1] if found else None
+    return [*placed, *(i for i in range(len(names)) if i not in placed)]
 
 
 def _graph_lists(pdf: pd.DataFrame):
@@ -289,34 +254,14 @@ def _unreachable_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.loc[[not x for x in seen], ["process_id", "object_id", "name", "type"]]
 
 
-def split_by_size(graph: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """``(graphs of at most limit objects, graphs of more or None)``.
-
-    The object counts are a partial aggregate, so a process holding most of
-    the rows costs one counter per task; the large graphs are then a small
-    key table that the joins below broadcast once measured.
-    """
-    sizes = graph.groupBy("process_id").agg(F.count(F.lit(1)).alias("_objects"))
-    large = sizes.where(F.col("_objects") > limit).select("process_id")
-    if large.isEmpty():
-        return graph, None
-    return graph.join(large, "process_id", "left_anti"), graph.join(large, "process_id", "left_semi")
-
-
-def process_reachability(
-    rewired: DataFrame, marker: str = START_MARKER, limit: int = TASK_GRAPH_LIMIT
-) -> DataFrame:
+def process_reachability(rewired: DataFrame, marker: str = START_MARKER) -> DataFrame:
     """Objects no start object reaches, for processes that have a start object."""
     graph = rewired.select(
         "process_id", "object_id", "ord", "name", "type", "prev", "next", start_flag(marker).alias("is_start")
     )
-    small, large = split_by_size(graph, limit)
-    found = small.groupBy("process_id").applyInPandas(
+    return graph.groupBy("process_id").applyInPandas(
         _unreachable_group, "process_id string, object_id string, name string, type string"
     )
-    if large is None:
-        return found
-    return found.unionByName(graph_search.unreachable_objects(large))
 
 
 def objects_on_cycles(names: list, nexts: list) -> int:
@@ -394,11 +339,7 @@ def _cycle_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"process_id": [pdf["process_id"].iloc[0]], "cycle_objects": [count]})
 
 
-def process_cycles(rewired: DataFrame, limit: int = TASK_GRAPH_LIMIT) -> DataFrame:
+def process_cycles(rewired: DataFrame) -> DataFrame:
     """Processes whose successor graph has a directed cycle, with the objects on cycles."""
     graph = rewired.select("process_id", "ord", "name", "prev", "next")
-    small, large = split_by_size(graph, limit)
-    found = small.groupBy("process_id").applyInPandas(_cycle_group, "process_id string, cycle_objects long")
-    if large is None:
-        return found
-    return found.unionByName(graph_search.cycle_object_counts(large))
+    return graph.groupBy("process_id").applyInPandas(_cycle_group, "process_id string, cycle_objects long")

@@ -1,6 +1,6 @@
 """Tracker reports: the issue log, the execution report, the deployment log and release notes.
 
-Each report starts from the current issues (one row per key, member map
+Each report starts from the current issues (one row per key, members
 parsed once) and is one declarative plan.  Lookups of linked issues are
 equi-joins on the linked key against the current issues narrowed to the few
 columns the lookup needs; adaptive execution splits a hot linked key.
@@ -48,19 +48,8 @@ def kept_member_names(names: Column, keep: Sequence[str] = DEFAULT_KEEP) -> Colu
     return F.filter(names, keeps)
 
 
-def prune_members(members: Column, keep: Sequence[str] = DEFAULT_KEEP) -> Column:
-    """The member map without custom fields other than the kept ids; null values stay."""
-    def keeps(k: Column, _v: Column) -> Column:
-        cond = ~k.contains("customfield")
-        for x in keep:
-            cond = cond | k.contains(x)
-        return cond
-
-    return F.map_filter(members, keeps)
-
-
 def prune_custom_fields(fetches: DataFrame, keep: Sequence[str] = DEFAULT_KEEP) -> DataFrame:
-    """Per valid fetch, the sorted member names kept and dropped by :func:`prune_members`."""
+    """Per valid fetch, the sorted member names kept, and the custom fields dropped."""
     names = F.json_object_keys("fields")
     kept = F.array_sort(kept_member_names(F.col("_names"), keep))
     kept_set = kept_member_names(F.col("_names"), keep)

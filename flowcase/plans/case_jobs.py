@@ -15,7 +15,7 @@ from flowcase.plans.grid_jobs import GridModel
 from flowcase.session import run_dir
 from flowcase.sinks.csv_import import export_layout, import_csv_sink, label_width, read_import_csv
 from flowcase.sinks.requests import creation_requests
-from flowcase.sources.tables import read_table
+from flowcase.sources.tables import input_state, read_table
 
 
 @dataclass
@@ -124,12 +124,12 @@ def build_cases_legacy(
     return CaseModel(steps, cases, header, rows, payloads)
 
 
-_CASES: dict[tuple[str, str], CaseModel] = {}
+_CASES: dict[tuple, CaseModel] = {}
 
 
 def _model(spark: SparkSession, root: str) -> CaseModel:
-    """The generation run of ``root``, built once per session and input folder."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    """The generation run of ``root``, built once per session while the folder's files stay the same."""
+    key = input_state(spark, root, "sheet_cells", "process_registry", "owner_accounts")
     if key not in _CASES:
         _CASES[key] = build_cases(
             read_table(spark, root, "sheet_cells"),

@@ -12,13 +12,14 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowcase.operators import cases as C
 from flowcase.operators import graph as G
 from flowcase.operators import grid as R
 from flowcase.operators.sheets import sheet_table as _sheet_table
 from flowcase.session import land
-from flowcase.sources.tables import read_table
+from flowcase.sources.tables import input_state, read_table
 
 
 class GridModel:
@@ -69,7 +70,8 @@ class GridModel:
 
     @cached_property
     def order(self) -> DataFrame:
-        return G.process_order(self.rewired, self.marker)
+        """Walk positions, landed so that each graph is walked once."""
+        return land(G.process_order(self.rewired, self.marker), "process_order")
 
     @cached_property
     def steps(self) -> DataFrame:
@@ -78,16 +80,16 @@ class GridModel:
         return land(C.process_steps(carried, self.role_app, self.order), "process_steps")
 
 
-_MODELS: dict[tuple[str, str], GridModel] = {}
+_MODELS: dict[tuple, GridModel] = {}
 
 
 def model(spark: SparkSession, root: str) -> GridModel:
-    """The grid model of ``root``'s sheets, built once per session and input folder.
+    """The grid model of ``root``'s sheets, built once per session while the folder's files stay the same.
 
     Its landed tables (rows, object graph, ordered steps) are then shared by
     every job of the run instead of being rebuilt per report.
     """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    key = input_state(spark, root, "sheet_cells")
     if key not in _MODELS:
         _MODELS[key] = GridModel(read_table(spark, root, "sheet_cells"))
     return _MODELS[key]
@@ -137,6 +139,12 @@ def process_order(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def process_walk_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Every object's place in its process, counted from 1, so that steps follow the order in which the process runs."""
+    ordered = process_order(spark, root)
+    return ordered.select("process_id", "ord", "object_id", "name", (F.col("walk_pos") + 1).alias("position"))
+
+
 def process_reachability(spark: SparkSession, root: str, marker: str = G.START_MARKER) -> DataFrame:
     return G.process_reachability(model(spark, root).rewired, marker)
 

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowcase.functions.issue import MEMBERS
 from flowcase.session import run_dir
-from flowcase.sources.issues import land_fetches, with_members
-from flowcase.sources.tables import read_table
+from flowcase.sources.issues import land_fetches
+from flowcase.sources.tables import input_state, read_table
 
-_LANDED: dict[tuple[str, str], dict[str, str]] = {}
+_LANDED: dict[tuple, dict[str, str]] = {}
 
 
 def landed_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Validate and land ``issue_fetches`` of ``root``; later calls reuse the landed tables.
+    """Validate and land ``issue_fetches`` of ``root``; later calls reuse the landed tables while its files stay the same.
 
     The current-issue table is the input of every report, so landing it once
     means the raw JSON is validated and de-duplicated a single time per run.
     """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    key = input_state(spark, root, "issue_fetches")
     if key not in _LANDED:
         _LANDED[key] = land_fetches(read_table(spark, root, "issue_fetches"), run_dir(spark, "landed_issues"))
     return _LANDED[key]
@@ -25,11 +26,13 @@ def landed_paths(spark: SparkSession, root: str) -> dict[str, str]:
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """Current issues as landed: issue_key, fetch_id, fetched_at, fields, n_fetches, first_fetched_at."""
-    return spark.read.parquet(landed_paths(spark, root)["current"])
+    return spark.read.parquet(landed_paths(spark, root)["current"]).drop(MEMBERS)
 
 
 def current_with_members(spark: SparkSession, root: str) -> DataFrame:
-    return with_members(current(spark, root).select("issue_key", "fetch_id", "fetched_at", "fields"))
+    """Current issues with their members, of which a plan reads those it uses."""
+    landed = spark.read.parquet(landed_paths(spark, root)["current"])
+    return landed.select("issue_key", "fetch_id", "fetched_at", "fields", MEMBERS)
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:

@@ -54,12 +54,12 @@ def current_issues(fetches: DataFrame) -> DataFrame:
 
 
 def with_members(issues: DataFrame) -> DataFrame:
-    """Add the parsed top-level member map used by the issue expressions."""
+    """Add the parsed top-level members used by the issue expressions."""
     return issues.withColumn(MEMBERS, parse_members("fields"))
 
 
 def current_members(fetches: DataFrame) -> DataFrame:
-    """Current issues with their member map: the common start of every report."""
+    """Current issues with their members: the common start of every report."""
     return with_members(current_issues(fetches).select("issue_key", "fetch_id", "fetched_at", "fields"))
 
 
@@ -85,12 +85,12 @@ def quarantine(fetches: DataFrame) -> DataFrame:
 
 
 def land_fetches(fetches: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the current-issue table and the quarantine under ``out_dir``.
+    """Write the current-issue table and the quarantine under ``out_dir`` and return their paths.
 
-    Returns the paths written.  Both outputs come from one validation pass over
-    the input; the current table is what every report reads afterwards.
+    The current table holds the parsed members too.  Every report reads it
+    afterwards, and reads only the members it needs.
     """
     paths = {"current": f"{out_dir}/current_issues", "quarantine": f"{out_dir}/quarantine"}
-    current_issues(fetches).write.mode("errorifexists").parquet(paths["current"])
+    with_members(current_issues(fetches)).write.mode("errorifexists").parquet(paths["current"])
     quarantine(fetches).write.mode("errorifexists").parquet(paths["quarantine"])
     return paths

@@ -214,3 +214,12 @@ def test_approximate_aggregates_are_within_bounds(spark, sf001):
             hi = sum(1 for x in h if x <= v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_only_whole_json_objects_are_valid(spark):
+    good = ['{"a":1}', "{}", ' {"a":{"b":[1,2]}} ', '{"a":"it\'s, [x]"}']
+    # Made-up damaged payloads.
+    bad = ['{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":1}]', '[{"a":1}]', "3", "", '{"a":1', "null", None]
+    f = spark.createDataFrame([(i, f"K-{i}", 0, T0, text) for i, text in enumerate(good + bad)], FETCH)
+    assert {r.fetch_id for r in current_issues(f).collect()} == set(range(len(good)))
+    assert quarantine(f).count() == len(bad)

@@ -31,6 +31,49 @@ def test_walk_is_a_permutation_and_ends_on_cycles(g):
     assert order[: len(start_idx)] == start_idx
 
 
+def slow_walk(names, prevs, nexts, starts):
+    order = list(starts)
+    here = starts[0] if starts else None
+    while here is not None:
+        found = []
+        for name in nexts[here]:
+            found += [i for i, n in enumerate(names) if n == name and i not in order + found]
+        for back in [] if found else reversed(order):
+            found = [i for i, p in enumerate(prevs) if p == [names[back]] and i not in order]
+            if found:
+                break
+        order += found
+        here = found[-1] if found else None
+    return order + [i for i in range(len(names)) if i not in order]
+
+
+@settings(max_examples=500, deadline=None)
+@given(graphs)
+def test_walk_matches_its_definition(g):
+    names, prevs, nexts, starts = g
+    start_idx = [i for i, s in enumerate(starts) if s]
+    assert G.walk_order(names, prevs, nexts, start_idx) == slow_walk(names, prevs, nexts, start_idx)
+
+
+def test_walk_of_known_shapes():
+    # A chain stored in reverse, a cycle, dead ends at one hub, and no start.
+    assert G.walk_order(["c", "b", "a"], [["b"], ["a"], []], [[], ["c"], ["b"]], [2]) == [2, 1, 0]
+    assert G.walk_order(["a", "b"], [["b"], ["a"]], [["b"], ["a"]], [0]) == [0, 1]
+    assert G.walk_order(["hub", "x", "y", "end"], [[], ["hub"], ["hub"], ["x"]], [["x"], [], [], []], [0]) == [0, 1, 3, 2]
+    assert G.walk_order(["b", "a"], [["a"], []], [[], ["b"]], []) == [0, 1]
+
+
+def test_walk_of_large_graphs_is_fast():
+    n = 150_000
+    chain = [str(i) for i in range(n)]
+    before = [[], *([x] for x in chain[:-1])]
+    assert G.walk_order(chain, before, [*([x] for x in chain[1:]), []], [0]) == list(range(n))
+    # A chain of waiting objects, each a dead end of its own.
+    assert G.walk_order(chain, before, [[] for _ in chain], [0]) == list(range(n))
+    hub = [[], *(["0"] for _ in chain[1:])]
+    assert G.walk_order(chain, hub, [[] for _ in chain], [0]) == list(range(n))
+
+
 @settings(max_examples=300, deadline=None)
 @given(graphs)
 def test_reachability_is_closed_under_successors(g):

@@ -43,11 +43,19 @@ NUMBER = re.compile(rb"[$\xc2\xa3\xe2\x82\xac]*[+-]?\d[\d.,:/]*%?")
 
 EDGES = b".,;:!?\"'()[]"
 PLACEHOLDERS = {b"<number>": 1, b"<unit>": 2, b"<name>": 3}
+UNKNOWN = 4
+
+# Most distinct benchmark words that are sent to every task; with more, all words of the documents are hashed.
+KNOWN_WORDS = 500_000
 
 # Bits of a window hash that choose its place in the filter sent to every task, which thus has a fixed size.
 FILTER_BITS = 24
 
 
+def ends_sentence(word: bytes) -> bool:
+    return word.rstrip(b"\"')]").endswith((b".", b"!", b"?", b":"))
+
+
 def word_code(word: bytes) -> int:
     """The template code of a word, times four, plus 2 for a capital and 1 for a sentence's end."""
     core = word.strip(EDGES)
@@ -58,15 +66,26 @@ def word_code(word: bytes) -> int:
         code = PLACEHOLDERS[b"<unit>"]
     else:
         code = xxhash.xxh64_intdigest(plain) >> 3 | 1 << 60
-    text = core.decode("utf-8", "replace")
-    return code << 2 | text.istitle() << 1 | word.rstrip(b"\"')]").endswith((b".", b"!", b"?", b":"))
+    return code << 2 | core.decode("utf-8", "replace").istitle() << 1 | ends_sentence(word)
 
 
 class WordCodes(dict):
-    """Code per word, filled on demand and emptied when full."""
+    """Code per word, filled on demand and emptied when full.
+
+    With ``known``, the plain words of the benchmark, other words that can be
+    no placeholder share one code and are not remembered.
+    """
+
+    def __init__(self, known: frozenset[bytes] | None = None):
+        super().__init__()
+        self.known = None if known is None else known | UNITS | NUMBER_WORDS
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if self.known is not None:
+            core = word.strip(EDGES)
+            if b"a" <= core[:1] <= b"z" and core.lower() not in self.known:
+                return UNKNOWN << 2 | ends_sentence(word)
+        if len(self) >= 200_000:
             self.clear()
         code = self[word] = word_code(word)
         return code
@@ -96,20 +115,34 @@ def template_windows(words: list[bytes], codes: WordCodes, size: int = WINDOW_WO
     return hashes, code
 
 
+def known_words(benchmark: DataFrame) -> frozenset[bytes] | None:
+    """The plain words of the benchmark, or none if there are too many to send around."""
+
+    def plain(columns: list[list]) -> list[list]:
+        return [list({w.strip(EDGES).lower() for text in columns[0] for w in text.split()})]
+
+    words = land(map_texts(benchmark.select(utf8()), plain, "word binary").distinct(), "benchmark_words")
+    return frozenset(words.toArrow()["word"].to_pylist()) if words.count() <= KNOWN_WORDS else None
+
+
 def _windows(table: DataFrame, key: str, wanted=None) -> DataFrame:
-    """Template windows as ``key, at, window, slots``; with ``wanted``, a filter by window hash, only those that pass it."""
+    """Template windows as ``key, at, window, slots``.
+
+    ``wanted`` holds a filter by window hash, which the windows must pass, and
+    the words that it knows.
+    """
     codes: list[WordCodes] = []
 
     def cut(columns: list[list]) -> list[list]:
         if not codes:
-            codes.append(WordCodes())
+            codes.append(WordCodes(wanted.value[1] if wanted else None))
         out: list[list] = [[], [], [], []]
         for row, text in zip(*columns, strict=True):
             words = text.split()
             hashes, code = template_windows(words, codes[0])
             keep = hashes != 0
-            if wanted is not None:
-                keep &= wanted.value[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+            if wanted:
+                keep &= wanted.value[0][(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
             for i in np.flatnonzero(keep).tolist():
                 slots = [words[i + k].strip(EDGES).lower().decode() for k in range(WINDOW_WORDS) if code[i + k] <= 3]
                 for column, value in zip(out, (row, i, int(hashes[i].astype(np.int64)), slots), strict=True):
@@ -135,7 +168,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     places = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("p")).distinct().toArrow()
     passes = np.zeros(1 << FILTER_BITS, bool)
     passes[places["p"].to_numpy()] = True
-    found = _windows(docs.where("doc_id is not null"), "doc_id", spark.sparkContext.broadcast(passes))
+    found = _windows(docs.where("doc_id is not null"), "doc_id", spark.sparkContext.broadcast((passes, known_words(benchmark))))
 
     totals = items.groupBy("item_id").agg(F.count_distinct("at").alias("total"))
     pairs = found.join(items.select("item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("old")), "window")

@@ -107,7 +107,10 @@ def align(notice: list[bytes], words: list[bytes], shift: int, band: int = BAND)
 
 
 def find_notices(text: bytes, index: NoticeIndex, least: float = LEAST_COVERAGE) -> list[tuple[str, float, int, int]]:
-    """Notices in a text: name, coverage, and the bytes from the first to the last matched word."""
+    """Notices in a text: name, coverage, and the bytes from the first to the last matched word.
+
+    Where notices overlap, the one with the highest coverage counts, then the longest notice.
+    """
     words = plain_words(text)
     found = []
     for name, shifts in index.candidates(words).items():
@@ -121,17 +124,20 @@ def find_notices(text: bytes, index: NoticeIndex, least: float = LEAST_COVERAGE)
                 found.append((name, count / len(notice), first, end))
     if not found:
         return []
+    best: list[tuple[str, float, int, int]] = []
+    for hit in sorted(set(found), key=lambda f: (-f[1], -len(index.notices[f[0]]), f)):
+        if all(hit[3] < other[2] or other[3] < hit[2] for other in best):
+            best.append(hit)
     spans = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(_PLAIN))]
-    return [(name, share, spans[a][0], spans[b][1]) for name, share, a, b in sorted(set(found), key=lambda f: (f[2], f[0]))]
+    return [(name, share, spans[a][0], spans[b][1]) for name, share, a, b in sorted(best, key=lambda f: f[2])]
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:
     """License notices of all documents: ``doc_id, license, coverage, start_byte, end_byte``, one row for each place.
 
     A notice counts from a ``least`` share of matched words.  Null and empty
-    texts hold none.  Repeated rows give repeated results, overlapping notices
-    are all reported, other columns are ignored, and an empty table gives an
-    empty result.
+    texts hold none.  Repeated rows give repeated results, other columns are
+    ignored, and an empty table gives an empty result.
     """
     index = NoticeIndex({name: plain_words(text.encode()) for name, text in (notices or NOTICES).items()})
 

@@ -157,15 +157,15 @@ def grade_documents(docs: DataFrame, model: GradeModel, keep_from: float = 0.5)
     Repeated rows get equal results, other columns are ignored, and an empty
     table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
     memo: list[WordFeatures] = []
 
     def grade(columns: list[list]) -> list[list]:
-        weights = shared.value.weights
+        weights, thresholds = shared.value
         if not memo:
             memo.append(WordFeatures(weights))
         scores = [sum(weights.get(b, 0.0) for b in memo[0].of(text)) for text in columns[1]]
-        p = grade_probabilities(np.array(scores), shared.value.thresholds)
+        p = grade_probabilities(np.array(scores), thresholds)
         top = p[:, -1]
         return [columns[0], p.sum(axis=1).tolist(), top.tolist(), (top >= keep_from).tolist()]
 

@@ -2,7 +2,7 @@
 
 The model is trained on a small table of labelled URLs.  A host or path is
 cut into all its character n-grams, hashed into ``dims`` buckets.  Training
-is a few hundred gradient steps over that small table; scoring runs in
+takes gradient steps over that small table; scoring runs in
 Python workers over all pages.
 """
 
@@ -21,6 +21,9 @@ from flowcase.llm.text_batches import map_texts
 # Labelled URLs read for training at most.
 TRAIN_ROWS = 20_000
 
+# Score from which a page is blocked: six to four odds, since an unknown name says little either way.
+BLOCK_FROM = float(np.log(0.6 / 0.4))
+
 # A small made-up table of labelled URLs: 1 for pages to block.
 LABELLED_URLS = [
     ("casino-jackpot.example.com/en/slots", 1), ("www.best-casino.example.org/win", 1),
@@ -51,7 +54,7 @@ LABELLED_URLS = [
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Weights of hashed n-grams; a score above 0 means block."""
+    """Weights of hashed n-grams; the score is the log odds of a page to block."""
 
     weights: np.ndarray
     bias: float
@@ -72,7 +75,7 @@ def ngram_buckets(host: str, path: str, sizes: tuple[int, ...], dims: int) -> np
 
 
 def train_url_model(
-    labelled: list[tuple[str, str, int]], dims: int = 1 << 15, sizes: tuple[int, ...] = (3, 4, 5), steps: int = 300,
+    labelled: list[tuple[str, str, int]], dims: int = 1 << 16, sizes: tuple[int, ...] = (3, 4, 5), steps: int = 1_500,
     rate: float = 40.0, decay: float = 1e-5,
 ) -> UrlModel:
     """Fit the regression to ``(host, path, label)`` rows by plain gradient descent, classes weighted equally."""
@@ -121,12 +124,14 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: list[tuple[str, st
     """
     seen = split_url(labelled.where(F.col("label").isNotNull())).select("host", "path", F.col("label").cast("int"))
     train = seen.orderBy(F.xxhash64("host", "path"), "host", "path", "label").limit(TRAIN_ROWS).collect()
-    model = pages.sparkSession.sparkContext.broadcast(train_url_model([tuple(r) for r in train]))
+    fitted = train_url_model([tuple(r) for r in train])
+    shared = pages.sparkSession.sparkContext.broadcast((fitted.weights, fitted.bias, fitted.sizes))
 
     def score(columns: list[list]) -> list[list]:
         ids, hosts, paths, rules, verdicts = columns
-        scores = [model.value.score(h, p) for h, p in zip(hosts, paths, strict=True)]
-        final = [v or ("block" if s > 0 else "allow") for v, s in zip(verdicts, scores, strict=True)]
+        model = UrlModel(*shared.value)
+        scores = [model.score(h, p) for h, p in zip(hosts, paths, strict=True)]
+        final = [v or ("block" if s >= BLOCK_FROM else "allow") for v, s in zip(verdicts, scores, strict=True)]
         return [ids, hosts, paths, rules, scores, final]
 
     parts = split_url(pages.select("page_id", "url")).withColumn("_r", rule_for(rules))

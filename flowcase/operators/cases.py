@@ -143,6 +143,28 @@ def pending_processes(processes: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def creation_outcomes(cases: DataFrame, created: DataFrame, registry: DataFrame, stored: DataFrame) -> DataFrame:
+    """What a finished generation run changes, one row per case.
+
+    ``cases`` has process_id, tcid, description and applications, ``created``
+    the new ``issue_key`` per process, and ``stored`` the descriptions of the
+    payload store.  ``seq`` is the registry row that takes the key.
+    ``payload_added`` holds for the first case of a description that the store
+    lacks; ``retry`` for cases without a key, which the next run offers again.
+    """
+    rows = registry.where(F.col("path").isNotNull()).groupBy(F.col("path").alias("process_id")).agg(F.min("seq").alias("first_seq"))
+    firsts = cases.groupBy("description").agg(F.min("tcid").alias("first_tcid"))
+    new = firsts.join(stored.select("description").distinct(), "description", "left_anti")
+    joined = cases.join(created, "process_id", "left").join(rows, "process_id", "left").join(new, "description", "left")
+    ok = F.col("issue_key").isNotNull()
+    labels = F.array_sort(F.array_distinct(F.transform("applications", lambda a: F.replace(a, F.lit(" "), F.lit("")))))
+    return joined.select(
+        "process_id", "tcid", "issue_key", F.when(ok, F.col("first_seq")).alias("seq"),
+        F.when(ok, labels).otherwise(F.array().cast("array<string>")).alias("labels"),
+        F.coalesce(F.col("tcid") == F.col("first_tcid"), F.lit(False)).alias("payload_added"), (~ok).alias("retry"),
+    )
+
+
 def case_ids(pending: DataFrame, steps: DataFrame) -> DataFrame:
     """Number pending processes that have steps 1..n in process id order, without gaps."""
     cases = pending.select("process_id").join(steps.select("process_id").distinct(), "process_id", "left_semi")
@@ -207,13 +229,6 @@ def import_rows(steps: DataFrame, header: DataFrame) -> DataFrame:
     )
 
 
-PAYLOAD_SCHEMA_NOTE = (
-    "fields: project{key}, summary, assignee{name}, reporter{name}, priority{name}, customfield_17291 (location), "
-    "description, customfield_15380{name} (responsible), issuetype{name}, customfield_17284{steps[{index, step}]}, "
-    "customfield_16181 (applications as one joined string in a list)"
-)
-
-
 def case_payloads(steps: DataFrame, header: DataFrame, project: str = DEFAULT_PROJECT) -> DataFrame:
     """One creation payload per case (``payload`` as JSON text and ``fields`` as a struct)."""
     ordered = steps.groupBy("process_id").agg(

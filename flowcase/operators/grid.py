@@ -69,10 +69,7 @@ class SheetLayout:
     role_name_col: str = "c1"
 
 
-# The current export layout, and the older one (name and type right above the
-# marker; role rows carry 'Role' in the second cell and the name in the first).
 CURRENT_LAYOUT = SheetLayout()
-LEGACY_LAYOUT = SheetLayout(name_offset=1, type_offset=1, role_type_col="c1", role_name_col="c0")
 
 
 def relation_column(relation: str) -> str:

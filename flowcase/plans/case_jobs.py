@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcase.functions.text import file_stem
 from flowcase.operators import cases as C
-from flowcase.operators import grid as R
+from flowcase.operators.reconcile import payload_store_scan
+from flowcase.operators.registry import register_issue_keys
 from flowcase.plans.grid_jobs import GridModel
 from flowcase.session import run_dir
 from flowcase.sinks.csv_import import export_layout, import_csv_sink, label_width, read_import_csv
-from flowcase.sinks.requests import creation_requests
+from flowcase.sinks.requests import creation_requests, label_update_requests
 from flowcase.sources.tables import input_state, read_table
 
 
@@ -35,14 +34,18 @@ def build_cases(
     accounts: DataFrame,
     project: str = C.DEFAULT_PROJECT,
     test_root: str = C.TEST_ROOT,
+    created: DataFrame | None = None,
 ) -> CaseModel:
-    """Current layout: pending processes with steps become numbered cases with header values.
+    """Pending processes with steps become numbered cases with header values.
 
     The registry gate runs before the graph work: processes that already have
-    a test case never reach the walk.
+    a test case never reach the walk.  ``created`` names further processes
+    that have one, though no registry row took its key.
     """
     processes = C.process_ids(cells)
     pending = C.pending_processes(processes, registry)
+    if created is not None:
+        pending = pending.join(created.select("process_id"), "process_id", "left_anti")
     grid = GridModel(cells.join(pending.select("process_id"), "process_id", "left_semi"))
     steps = grid.steps
     cases = C.case_ids(pending, steps)
@@ -57,73 +60,6 @@ def build_cases(
     return CaseModel(steps, cases, header, C.import_rows(steps, header), C.case_payloads(steps, header, project))
 
 
-# Header values of the older import layout.
-LEGACY_STATUS = "IN USE"
-LEGACY_OWNER_ATTR = "Responsible"
-LEGACY_LOCATION_ROOT = "/Testing/milestone6"
-
-
-def build_cases_legacy(
-    cells: DataFrame,
-    registry: DataFrame,
-    as_of: date = date(2026, 7, 1),
-    tester: str = C.DEFAULT_ACCOUNT,
-    default_responsible: str = C.DEFAULT_ACCOUNT,
-) -> CaseModel:
-    """Older layout: owners from an indented ``Responsible`` row, fixed tester, dated location, no labels.
-
-    The registry is matched on the file name and URLs are used unescaped.
-    """
-    processes = C.process_ids(cells)
-    by_name = processes.withColumn("filename", F.regexp_extract("process_id", r"([^/\\]*)$", 1))
-    firsts = C.first_registry_row(registry, "filename", ["issue_key", "url"])
-    joined = by_name.join(firsts, "filename", "left")
-    pending = joined.where(~F.coalesce(F.col("issue_key").isNotNull() & (F.col("issue_key") != ""), F.lit(False)))
-    grid = GridModel(cells.join(pending.select("process_id"), "process_id", "left_semi"), R.LEGACY_LAYOUT)
-    steps = grid.steps
-    cases = C.case_ids(pending.select("process_id"), steps)
-    owners = (
-        grid.rows.where(F.trim(F.col("c0")) == LEGACY_OWNER_ATTR)
-        .groupBy("process_id")
-        .agg(F.min_by("c1", "row_no").alias("responsible"))
-    )
-    apps = C.case_applications(steps)
-    stem = file_stem("process_id")
-    location = F.concat(
-        F.lit(LEGACY_LOCATION_ROOT), F.lit(as_of.strftime("_%Y%m%d")), F.lit("/"),
-        F.replace(stem, F.lit("/"), F.lit("-")),
-    )
-    header = (
-        cases.join(owners, "process_id", "left")
-        .join(pending.select("process_id", "url"), "process_id", "left")
-        .join(apps, "process_id", "left")
-        .select(
-            "process_id", "tcid", stem.alias("summary"), F.col("url").alias("description"),
-            F.lit(tester).alias("account"), F.coalesce("responsible", F.lit(default_responsible)).alias("responsible"),
-            location.alias("location"), "applications", "applications_text",
-        )
-    )
-    steps = steps.join(cases.select("process_id"), "process_id", "left_semi")
-    first = F.col("step_no") == 1
-    rows = steps.join(header, "process_id").select(
-        "tcid", "step_no", "process_id",
-        F.when(first, F.lit(LEGACY_STATUS)).alias("status"),
-        F.when(first, F.col("account")).alias("assignee"),
-        F.when(first, F.col("account")).alias("reporter"),
-        F.when(first, F.col("summary")).alias("summary"),
-        F.lit(None).cast("string").alias("description"),
-        F.when(first, F.col("responsible")).alias("responsible"),
-        F.when(first, F.col("applications_text")).alias("applications"),
-        F.when(first, F.lit(C.DEFAULT_PRIORITY)).alias("priority"),
-        F.col("step").alias("test_step"),
-        F.lit(None).cast("string").alias("expected_result"),
-        F.when(first, F.col("location")).alias("location"),
-        F.lit(None).cast("array<string>").alias("labels"),
-    )
-    payloads = C.case_payloads(steps, header.drop("responsible"))
-    return CaseModel(steps, cases, header, rows, payloads)
-
-
 _CASES: dict[tuple, CaseModel] = {}
 
 
@@ -152,19 +88,18 @@ def case_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consolidate(spark: SparkSession, root: str) -> DataFrame:
-    """Import batches of the current and the older layout, united by column name.
+    """Import batches of two runs, catalogued processes and the rest, united by column name.
 
-    Each batch is laid out with as many label columns as it needs (the older
-    layout has none), so the union fills the missing label columns with nulls.
+    Each batch is laid out with as many label columns as it needs, so the
+    union fills the missing label columns with nulls.
     """
     cells = read_table(spark, root, "sheet_cells")
-    registry = read_table(spark, root, "process_registry")
-    current = build_cases(cells, registry, read_table(spark, root, "owner_accounts")).rows
-    legacy = build_cases_legacy(cells, registry).rows
-    batches = [
-        export_layout(current, label_width(current)).withColumn("batch", F.lit("current")),
-        export_layout(legacy, 0).withColumn("batch", F.lit("legacy")),
-    ]
+    registry, accounts = read_table(spark, root, "process_registry"), read_table(spark, root, "owner_accounts")
+    known = registry.where("path is not null").select(F.col("path").alias("process_id")).distinct()
+    batches = []
+    for name, kind in (("catalogued", "left_semi"), ("uncatalogued", "left_anti")):
+        rows = build_cases(cells.join(known, "process_id", kind), registry, accounts).rows
+        batches.append(export_layout(rows, label_width(rows)).withColumn("batch", F.lit(name)))
     return C.consolidate(*batches)
 
 
@@ -180,7 +115,7 @@ def generate_test_cases(spark: SparkSession, root: str) -> DataFrame:
 
     The import file and the payloads are written into the run folder; the
     returned outbox holds one idempotent creation request per new case, to be
-    sent by the request sink, whose receipts then feed ``register_issue_keys``.
+    sent by the request sink, whose receipts then feed :func:`record_creations`.
     """
     model = _model(spark, root)
     out = run_dir(spark, "generation")
@@ -193,10 +128,30 @@ def generate_test_cases(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/outbox")
 
 
-def generate_test_cases_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """The older-layout run: its import rows, written as an import file and read back."""
-    cells = read_table(spark, root, "sheet_cells")
-    model = build_cases_legacy(cells, read_table(spark, root, "process_registry"))
-    path = f"{run_dir(spark, 'generation_legacy')}/import.csv"
-    import_csv_sink(model.rows, path, 0)
-    return read_import_csv(spark, path)
+def record_creations(spark: SparkSession, root: str, receipts: DataFrame, out: str | None = None) -> DataFrame:
+    """Close a generation run with the tracker's receipts (``process_id, issue_key``, null on error).
+
+    Writes into the run folder ``out``: the registry with the new keys, one
+    request per new label, the payload store with the new payloads, and the
+    processes that now have a case, which :func:`build_cases` leaves out of
+    the next run.  Repeated receipts change nothing.  Returns the outcome of
+    each case.
+    """
+    model = _model(spark, root)
+    out = out or run_dir(spark, "creations")
+    registry = read_table(spark, root, "process_registry")
+    store = payload_store_scan(read_table(spark, root, "payload_saves")).select("description", "payload", "summary")
+    created = receipts.where("issue_key is not null").groupBy("process_id").agg(F.min("issue_key").alias("issue_key"))
+    created.write.parquet(f"{out}/created")
+    created = spark.read.parquet(f"{out}/created")
+
+    C.creation_outcomes(model.header, created, registry, store).write.parquet(f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    register_issue_keys(registry, created.toDF("path", "new_key")).write.parquet(f"{out}/registry")
+    labels = outcomes.select("issue_key", F.explode("labels").alias("label"))
+    labels = labels.withColumn("request_key", F.concat_ws(":label:", "issue_key", "label"))
+    label_update_requests(labels).write.parquet(f"{out}/label_requests")
+    added = model.payloads.join(outcomes.where("payload_added").select("process_id"), "process_id", "left_semi")
+    added = added.select("description", "payload", F.col("fields.summary").alias("summary"))
+    store.unionByName(added).write.parquet(f"{out}/payload_store")
+    return outcomes

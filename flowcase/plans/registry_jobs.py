@@ -90,41 +90,6 @@ def sort_steps(spark: SparkSession, root: str, by: str = "trigger_order") -> Dat
 
 # --------------------------------------------------------------------------- outgoing requests
 
-# Workflow state a newly created test case is moved to.
-IN_USE = "In Use"
-
-
-def transition_requests(registry: DataFrame, state: str = IN_USE) -> DataFrame:
-    """One transition request per registered test case (first registry row per key)."""
-    from flowcase.sinks.requests import issue_resource
-
-    keys = registry.where(F.col("issue_key").isNotNull() & (F.col("issue_key") != "")).select("issue_key").distinct()
-    body = F.to_json(F.struct(F.struct(F.lit(state).alias("name")).alias("transition")))
-    return keys.select(
-        F.concat_ws(":", "issue_key", F.lit("transition"), F.lit(state)).alias("request_key"),
-        F.lit("POST").alias("method"),
-        F.concat(issue_resource(F.col("issue_key")), F.lit("/transitions")).alias("resource"),
-        body.alias("body"),
-    )
-
-
-def request_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Deliver the transition requests to a spool folder twice; the second run sends nothing.
-
-    Returns every receipt stored after both runs, one per request key.
-    """
-    from flowcase.sinks.requests import SpoolTransport, request_sink as send
-
-    out = run_dir(spark, "requests")
-    requests = transition_requests(read_table(spark, root, "process_registry"))
-    transport = SpoolTransport(f"{out}/spool".replace("file:", ""))
-    receipts_path = f"{out}/receipts"
-    send(requests, transport).write.parquet(receipts_path)
-    again = send(requests, transport, receipts=spark.read.parquet(receipts_path))
-    again.write.mode("append").parquet(receipts_path)
-    return spark.read.parquet(receipts_path)
-
-
 def reporter_requests(spark: SparkSession, root: str, per_second: float = 1.0) -> DataFrame:
     """Set-reporter requests making each live test case's responsible person its reporter.
 
@@ -141,6 +106,6 @@ def reporter_requests(spark: SparkSession, root: str, per_second: float = 1.0) -
     pairs = tests.select("issue_key", responsible.alias("reporter"), I.account_name("reporter").alias("current")).where(
         F.col("reporter").isNotNull() & ~F.col("reporter").eqNullSafe(F.col("current"))
     )
-    requests = build(pairs.select("issue_key", "reporter"), per_second)
+    requests = build(pairs.select("issue_key", "reporter"))
     numbered = number_rows(requests, "request_key", "n")
     return numbered.withColumn("not_before_s", (F.col("n") - 1) / F.lit(per_second)).drop("n")

@@ -18,7 +18,7 @@ from flowcase.sinks.reports import read_report, report_sink
 from flowcase.sinks.requests import request_sink
 from flowcase.sources.snapshots import daily_snapshot
 from flowcase.sources.step_exports import step_csv_scan, write_step_export
-from flowcase.sources.tracker import FolderResponses, issue_page_scan, issues_from_pages, keyed_fetch
+from flowcase.sources.tracker import issues_from_pages, search_pages
 from flowcase.sources.workbooks import decode_xlsx, workbook_cells
 from flowcase.streaming.issue_state import current_state, run_issue_state, state_updates
 
@@ -108,41 +108,12 @@ def test_page_scan_reads_every_page_and_later_copy_wins(spark):
         os.makedirs(f"{folder}/pages/page_start={start}")
         with open(f"{folder}/pages/page_start={start}/part-0.txt", "w") as fh:
             fh.write(json.dumps(doc))
-    scanned = issue_page_scan(spark, page_size=2, folder=folder)
+    scanned = search_pages(spark, folder)
     assert sorted(r.start_at for r in scanned.collect()) == [0, 2]
     got = {r.issue_key: json.loads(r.fields)["s"] for r in issues_from_pages(scanned).collect()}
     assert got == {"A-1": 3, "A-2": 2}
 
 
-class DictTracker:
-    """Answers fetches from a dict; a key listed in ``failing`` raises."""
-
-    def __init__(self, docs, failing=()):
-        self.docs, self.failing = docs, set(failing)
-
-    def fetch(self, key):
-        if key in self.failing:
-            raise TimeoutError("made-up timeout for the test")
-        return ("ok", self.docs[key]) if key in self.docs else ("not_found", None)
-
-
-def test_keyed_fetch_once_per_key_and_reports_failures(spark):
-    keys = spark.createDataFrame([("K-1",), ("K-1",), ("K-2",), ("K-3",), (None,)], "key string")
-    got = {r.key: (r.status, r.body) for r in keyed_fetch(keys, DictTracker({"K-1": "{}"}, ["K-3"]), tasks=2).collect()}
-    assert got == {"K-1": ("ok", "{}"), "K-2": ("not_found", None), "K-3": ("error: TimeoutError", None)}
-
-
-def test_folder_documents_are_found_by_bucket(spark):
-    folder = scratch()
-    from flowcase.sources.tracker import key_bucket
-
-    os.makedirs(f"{folder}/docs/bucket={key_bucket('X-9')}")
-    with open(f"{folder}/docs/bucket={key_bucket('X-9')}/part-0.json", "w") as fh:
-        fh.write(json.dumps({"key": "X-9", "body": "{\"a\":1}"}) + "\n")
-    t = FolderResponses(folder)
-    assert t.fetch("X-9") == ("ok", '{"a":1}') and t.fetch("X-8") == ("not_found", None)
-
-
 class Recorder:
     def __init__(self, folder):
         self.folder = folder
@@ -169,6 +140,14 @@ def test_request_sink_sends_each_key_once(spark):
     assert {r.request_key: r.issue_key for r in spark.read.parquet(path).collect()} == {"r:1": "NEW-1", "r:2": "NEW-2"}
 
 
+def test_failed_requests_are_sent_again(spark):
+    reqs = spark.createDataFrame([("r:1", "POST", "/x", "{}"), ("r:2", "POST", "/x", "{}")],
+                                 "request_key string, method string, resource string, body string")
+    receipts = spark.createDataFrame([("r:1", "error", None, "made-up timeout", 3), ("r:2", "created", "NEW-2", None, 1)],
+                                     "request_key string, status string, issue_key string, error string, attempts int")
+    assert [r.request_key for r in request_sink(reqs, Recorder(scratch()), receipts=receipts).collect()] == ["r:1"]
+
+
 FETCH = "fetch_id long, issue_key string, page_start int, fetched_at timestamp, fields string"
 
 

@@ -33,7 +33,7 @@ def process_ids(rows: DataFrame) -> DataFrame:
 
 
 def process_steps(objects: DataFrame, role_app: DataFrame, order: DataFrame) -> DataFrame:
-    """Functions with an application, as ``<name> on <application>`` steps in walk order."""
+    """Functions with an application, as ``<name> on <application>`` steps in walk order; a nameless one is its application."""
     carried = objects.join(role_app, ["process_id", "block_no"], "left")
     steps = carried.where((F.col("type") == "Function") & F.col("application").isNotNull()).join(
         order, ["process_id", "ord"]
@@ -42,7 +42,7 @@ def process_steps(objects: DataFrame, role_app: DataFrame, order: DataFrame) ->
     return numbered.select(
         "process_id",
         "object_id",
-        F.concat(F.col("name"), F.lit(" on "), F.col("application")).alias("step"),
+        F.concat(F.coalesce(F.concat("name", F.lit(" on ")), F.lit("")), F.col("application")).alias("step"),
         "role",
         "application",
         "step_no",

@@ -62,10 +62,10 @@ def rewire_rules(objects: DataFrame) -> DataFrame:
     a name stands for the first object (by ``ord``) bearing it.
 
     1. N does not resolve: each n in N naming an object gets ``prev := P``,
-       and if P resolves, P's object gets ``next := [n]``.
+       and if P resolves, P's object gets ``next := [n]`` for any n.
     2. N resolves and its object's original ``prev`` is empty: it defaults to ``['%']``.
     3. P does not resolve: each p in P naming an object gets ``next := N``,
-       and if N resolves, N's object gets ``prev := [p]``.
+       and if N resolves, N's object gets ``prev := [p]`` for any p.
 
     Every write reads original lists, so the result is the last write by
     ``(rule ord, step, position)``, else the default, else the original:
@@ -99,18 +99,18 @@ def rewire_rules(objects: DataFrame) -> DataFrame:
 
     split = rules.where(F.col("n_ord").isNull()).select(
         "process_id", "rule_ord", "P", "p_ord", F.posexplode("N").alias("j", "elem")
-    ).join(names, ["process_id", "elem"])
+    ).join(names, ["process_id", "elem"], "left")
     join = rules.where(F.col("p_ord").isNull()).select(
         "process_id", "rule_ord", "N", "n_ord", F.posexplode("P").alias("j", "elem")
-    ).join(names, ["process_id", "elem"])
+    ).join(names, ["process_id", "elem"], "left")
     writes = (
         split.select(F.explode(F.array(
-            write(F.col("process_id"), F.col("e_ord"), "prev", F.col("P"), 1, F.col("j")),
+            F.when(F.col("e_ord").isNotNull(), write(F.col("process_id"), F.col("e_ord"), "prev", F.col("P"), 1, F.col("j"))),
             F.when(F.col("p_ord").isNotNull(),
                    write(F.col("process_id"), F.col("p_ord"), "next", F.array(F.col("elem")), 1, F.col("j"))),
         )).alias("w"))
         .unionByName(join.select(F.explode(F.array(
-            write(F.col("process_id"), F.col("e_ord"), "next", F.col("N"), 3, F.col("j")),
+            F.when(F.col("e_ord").isNotNull(), write(F.col("process_id"), F.col("e_ord"), "next", F.col("N"), 3, F.col("j"))),
             F.when(F.col("n_ord").isNotNull(),
                    write(F.col("process_id"), F.col("n_ord"), "prev", F.array(F.col("elem")), 3, F.col("j"))),
         )).alias("w")))

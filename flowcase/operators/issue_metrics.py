@@ -192,7 +192,7 @@ def deployment_chain_gaps(current: DataFrame, log: DataFrame) -> DataFrame:
         "issue_key", "environment", "test_date", "uat_date", "prd_date",
         F.array_compact(F.array(*flags)).alias("_inv"),
     ).where(F.size("_inv") > 0)
-    releases = current.select("issue_key", F.explode_outer(I.fix_version_names()).alias("release"))
+    releases = current.select("issue_key", F.explode_outer(F.array_distinct(F.array_compact(I.fix_version_names()))).alias("release"))
     return inverted.join(releases, "issue_key").select(
         "release", "issue_key", "environment", "test_date", "uat_date", "prd_date",
         F.array_join("_inv", ", ").alias("inversions"),

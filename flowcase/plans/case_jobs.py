@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcase.operators import cases as C
-from flowcase.operators.reconcile import payload_store_scan
-from flowcase.operators.registry import register_issue_keys
+from flowcase.operators import reconcile as X
+from flowcase.operators import registry as G
 from flowcase.plans.grid_jobs import GridModel
 from flowcase.session import run_dir
 from flowcase.sinks.csv_import import export_layout, import_csv_sink, label_width, read_import_csv
@@ -140,14 +140,14 @@ def record_creations(spark: SparkSession, root: str, receipts: DataFrame, out: s
     model = _model(spark, root)
     out = out or run_dir(spark, "creations")
     registry = read_table(spark, root, "process_registry")
-    store = payload_store_scan(read_table(spark, root, "payload_saves")).select("description", "payload", "summary")
+    store = X.payload_store_scan(read_table(spark, root, "payload_saves")).select("description", "payload", "summary")
     created = receipts.where("issue_key is not null").groupBy("process_id").agg(F.min("issue_key").alias("issue_key"))
     created.write.parquet(f"{out}/created")
     created = spark.read.parquet(f"{out}/created")
 
     C.creation_outcomes(model.header, created, registry, store).write.parquet(f"{out}/outcomes")
     outcomes = spark.read.parquet(f"{out}/outcomes")
-    register_issue_keys(registry, created.toDF("path", "new_key")).write.parquet(f"{out}/registry")
+    G.register_issue_keys(registry, created.toDF("path", "new_key")).write.parquet(f"{out}/registry")
     labels = outcomes.select("issue_key", F.explode("labels").alias("label"))
     labels = labels.withColumn("request_key", F.concat_ws(":label:", "issue_key", "label"))
     label_update_requests(labels).write.parquet(f"{out}/label_requests")

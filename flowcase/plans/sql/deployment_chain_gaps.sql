@@ -50,7 +50,7 @@ inv AS (
     FROM d
 ),
 names AS (
-    SELECT issue_key, coalesce(json_extract_string(fields, '$.fixVersions[*].name'), []) AS n FROM cur
+    SELECT issue_key, list_distinct(coalesce(json_extract_string(fields, '$.fixVersions[*].name'), [])) AS n FROM cur
 ),
 rel AS (
     SELECT issue_key, unnest(CASE WHEN len(n) = 0 THEN [NULL::VARCHAR] ELSE n END) AS release FROM names

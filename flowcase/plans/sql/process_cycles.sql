@@ -83,13 +83,13 @@ writes AS (
     FROM ns JOIN fbn e ON e.process_id = ns.process_id AND e.name = ns.elem WHERE ns.n_ord IS NULL
     UNION ALL
     SELECT ns.process_id, ns.p_ord, 'next', [ns.elem], ns.rule_ord, 1, ns.j
-    FROM ns JOIN fbn e ON e.process_id = ns.process_id AND e.name = ns.elem WHERE ns.n_ord IS NULL AND ns.p_ord IS NOT NULL
+    FROM ns WHERE ns.n_ord IS NULL AND ns.p_ord IS NOT NULL
     UNION ALL
     SELECT ps.process_id, e.t_ord, 'next', ps.N, ps.rule_ord, 3, ps.j
     FROM ps JOIN fbn e ON e.process_id = ps.process_id AND e.name = ps.elem WHERE ps.p_ord IS NULL
     UNION ALL
     SELECT ps.process_id, ps.n_ord, 'prev', [ps.elem], ps.rule_ord, 3, ps.j
-    FROM ps JOIN fbn e ON e.process_id = ps.process_id AND e.name = ps.elem WHERE ps.p_ord IS NULL AND ps.n_ord IS NOT NULL
+    FROM ps WHERE ps.p_ord IS NULL AND ps.n_ord IS NOT NULL
 ),
 lastw AS (
     SELECT * FROM (

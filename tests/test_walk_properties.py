@@ -132,9 +132,9 @@ def sequential_rewire(objs):
                 if n in first:
                     prev[first[n]] = P
                     wrote_prev.add(first[n])
-                    if resolves(P):
-                        nxt[first[P[0]]] = [n]
-                        wrote_next.add(first[P[0]])
+                if resolves(P):
+                    nxt[first[P[0]]] = [n]
+                    wrote_next.add(first[P[0]])
         elif not orig_prev[first[N[0]]]:
             default.add(first[N[0]])
         if not resolves(P):
@@ -142,9 +142,9 @@ def sequential_rewire(objs):
                 if p in first:
                     nxt[first[p]] = N
                     wrote_next.add(first[p])
-                    if resolves(N):
-                        prev[first[N[0]]] = [p]
-                        wrote_prev.add(first[N[0]])
+                if resolves(N):
+                    prev[first[N[0]]] = [p]
+                    wrote_prev.add(first[N[0]])
     for o in default - wrote_prev:
         prev[o] = ["%"]
     return prev, nxt
@@ -161,8 +161,8 @@ def test_relational_rewire_equals_sequential_model(spark):
                 "ord": i,
                 "name": rnd.choice(NAMES),
                 "type": rnd.choice(["Rule", "Function", "Event"]),
-                "prev": [rnd.choice(NAMES) for _ in range(rnd.randint(0, 3))],
-                "next": [rnd.choice(NAMES) for _ in range(rnd.randint(0, 3))],
+                "prev": [rnd.choice([*NAMES, "absent"]) for _ in range(rnd.randint(0, 3))],
+                "next": [rnd.choice([*NAMES, "absent"]) for _ in range(rnd.randint(0, 3))],
             })
         graphs_by_id[f"g{g}"] = objs
         rows += [(f"g{g}", f"o{o['ord']}", o["ord"], o["name"], o["type"], o["prev"], o["next"]) for o in objs]

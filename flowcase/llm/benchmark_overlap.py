@@ -4,7 +4,8 @@ Words are brought into a template: numbers, names and units become typed
 placeholders.  Windows of template words are joined by hash with those of the
 benchmark.  Where a window holds placeholders, the values that stood there are
 compared: a re-parameterised question puts the same new value wherever the
-same old one stood.
+same old one stood.  Each occurrence in a document is judged by itself, so that
+a second variant of a question does not hide the first.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ LEAST_PLAIN = 4
 # Matching windows that make a passage: 13 words in a row, or the whole item where it is shorter.
 LEAST_WINDOWS = 6
 
+# Words that may be put in or left out between two windows of one occurrence.
+SHIFT_SLACK = 3
+
 # Common units of measurement, currency and time.
 UNITS = frozenset(
     b"mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers "
@@ -152,16 +156,50 @@ def _windows(table: DataFrame, key: str, wanted=None) -> DataFrame:
     return map_texts(table.select(key, utf8()), cut, f"{key} long, at long, window long, slots array<string>")
 
 
+def best_match(hits: list[dict], total: int) -> tuple[int, bool] | None:
+    """The most windows of an item that belong together in a document, and whether their values are changed.
+
+    ``hits`` are the matching windows with their places ``at`` and ``item_at``
+    and their values ``new`` and ``old``; the item has ``total`` windows.
+    Windows belong together if each old value has one new value.  That is
+    tried for all windows, for those with unchanged values, and for each
+    occurrence: the windows at nearly the same shift between both places.
+    """
+
+    def judged(part: list[dict]) -> tuple[int, bool] | None:
+        values: dict[str, str] = {}
+        if any(values.setdefault(old, new) != new for h in part for old, new in zip(h["old"], h["new"], strict=True)):
+            return None
+        count = len({h["item_at"] for h in part})
+        return (count, any(old != new for old, new in values.items())) if count >= min(LEAST_WINDOWS, total) else None
+
+    if len({h["item_at"] for h in hits}) < min(LEAST_WINDOWS, total):
+        return None
+    if whole := judged(hits):
+        return whole
+    shifts: dict[int, list[dict]] = {}
+    for h in hits:
+        shifts.setdefault(h["at"] - h["item_at"], []).append(h)
+    parts = [[h for h in hits if h["old"] == h["new"]]]
+    for shift in shifts:
+        # Where a window matches several places of the item, the one nearest to the shift counts.
+        nearest: dict[int, int] = {}
+        near = sorted(range(-SHIFT_SLACK, SHIFT_SLACK + 1), key=abs)
+        parts += [shifts[shift], [h for d in near for h in shifts.get(shift + d, ()) if nearest.setdefault(h["at"], d) == d]]
+    return max(filter(None, map(judged, parts)), key=lambda m: (m[0], not m[1]), default=None)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark passage: ``doc_id, item_id, n_windows, coverage, reworded``.
 
     A document leaks an item if at least ``LEAST_WINDOWS`` of the item's
-    windows, or all if there are fewer, stand in it, and the placeholders are
-    filled consistently.  ``coverage`` is the share of the item's windows and
-    ``reworded`` says whether other values fill the placeholders.  Items of
-    fewer than ``WINDOW_WORDS`` words have no window and match nothing, like
-    null and empty texts.  Repeated rows count once; other columns are
-    ignored; an empty table on either side gives an empty result.
+    windows, or all if there are fewer, stand in it with unchanged values or
+    with consistently changed ones.  Of several occurrences the fullest
+    counts, an unchanged one first.  ``coverage`` is the share of the item's
+    windows and ``reworded`` says whether other values fill the placeholders.
+    Items of fewer than ``WINDOW_WORDS`` words have no window and match
+    nothing, like null and empty texts.  Repeated rows count once; other
+    columns are ignored; an empty table on either side gives an empty result.
     """
     spark = docs.sparkSession
     items = land(_windows(benchmark.where("item_id is not null"), "item_id").distinct(), "benchmark_windows")
@@ -172,13 +210,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     totals = items.groupBy("item_id").agg(F.count_distinct("at").alias("total"))
     pairs = found.join(items.select("item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("old")), "window")
-    changes = F.transform(F.arrays_zip("old", "slots"), lambda s: F.struct(s["old"].alias("old"), s["slots"].alias("new")))
-    matched = pairs.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("item_at").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(changes))).alias("changes")
-    )
-    old_values = F.size(F.array_distinct(F.transform("changes", lambda c: c["old"])))
-    leaks = matched.join(totals, "item_id").where(F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("total")))
-    return leaks.where(old_values == F.size("changes")).select(
-        "doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("total")).alias("coverage"),
-        F.exists("changes", lambda c: c["old"] != c["new"]).alias("reworded"),
+    hit = F.struct("at", "item_at", "old", F.col("slots").alias("new"))
+    matched = pairs.groupBy("doc_id", "item_id").agg(F.collect_set(hit).alias("hits")).join(totals, "item_id")
+
+    def judge(columns: list[list]) -> list[list]:
+        out: list[list] = [[], [], [], [], []]
+        for doc, item, total, hits in zip(*columns, strict=True):
+            if match := best_match(hits, total):
+                for column, value in zip(out, (doc, item, match[0], match[0] / total, match[1]), strict=True):
+                    column.append(value)
+        return out
+
+    return map_texts(
+        matched.select("doc_id", "item_id", "total", "hits"), judge,
+        "doc_id long, item_id long, n_windows long, coverage double, reworded boolean",
     )

@@ -27,3 +27,19 @@ def test_verbatim_and_reworded_passages(spark):
     assert benchmark_leaks(docs.limit(0), bench).count() == 0
     assert benchmark_leaks(docs, bench.limit(0)).count() == 0
     assert benchmark_leaks(docs.union(docs), bench).count() == 3
+
+
+def test_each_occurrence_is_judged_by_itself(spark):
+    rng = random.Random(9)
+    names = [("Bob", "Eve", "17"), ("Joe", "Sue", "19")]
+    first, second = (QUESTION.replace("Tom", a).replace("Ann", b).replace("12", n) for a, b, n in names)
+    slip = QUESTION.replace("did Ann get", "did Eve get")
+    texts = [
+        f"{QUESTION} {prose(rng, 20)} {first}", f"{first} {second}", f"{prose(rng, 20)}. {slip}",
+        f"{first} {second.replace('did Sue get', 'did Eve get')}", first.replace("did Eve get", "did Sue get"),
+    ]
+    bench = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    got = {r.doc_id: (r.reworded, r.coverage) for r in benchmark_leaks(documents(spark, texts), bench).collect()}
+    assert got.keys() == {0, 1, 2, 3}
+    assert got[0] == (False, 1) and got[1] == (True, 1) and got[3] == (True, 1)
+    assert not got[2][0] and 0.5 < got[2][1] < 1

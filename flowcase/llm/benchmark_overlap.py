@@ -95,28 +95,42 @@ class WordCodes(dict):
         return code
 
 
-def template_windows(words: list[bytes], codes: WordCodes, size: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the template windows of a text, and the codes of its words.
+def template(words: list[bytes], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
+    """The template codes of a text's words, and which words begin a sentence with a capital.
 
-    A capitalised word is a name unless it begins a sentence.  Windows with
-    too few plain words have the hash 0.
+    A capitalised word is a name unless it begins a sentence.
     """
-    if len(words) < size:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     raw = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     code = raw >> np.uint64(2)
-    begins = np.append(True, (raw[:-1] & np.uint64(1)) == 1)
-    name = ((raw & np.uint64(2)) != 0) & ~begins & (code > 3)
-    code = np.where(name, np.uint64(PLACEHOLDERS[b"<name>"]), code)
-    count = len(words) - size + 1
-    hashes, plain = np.zeros(count, np.uint64), np.zeros(count, np.int8)
-    for k in range(size):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + code[k : k + count]
+    begins = np.append(True, (raw[:-1] & np.uint64(1)) == 1)[: len(words)]
+    capital = ((raw & np.uint64(2)) != 0) & (code > 3)
+    return np.where(capital & ~begins, np.uint64(PLACEHOLDERS[b"<name>"]), code), capital & begins
+
+
+def _hashes(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of windows, given word by word, and their numbers of plain words."""
+    hashes, plain = np.zeros(len(columns[0]), np.uint64), np.zeros(len(columns[0]), np.int8)
+    for code in columns:
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + code
         hashes ^= hashes >> np.uint64(29)
-        plain += code[k : k + count] > 3
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    hashes[plain < LEAST_PLAIN] = 0
-    return hashes, code
+        plain += code > 3
+    return hashes * np.uint64(0xBF58476D1CE4E5B9), plain
+
+
+def template_windows(code: np.ndarray, opens: np.ndarray, size: int, least: int) -> tuple[np.ndarray, ...]:
+    """Place, hash, number of plain words and reading of the windows with ``least`` plain words.
+
+    Whether a capitalised first word is a name depends on what stands before
+    it, so windows whose first word is marked in ``opens`` come a second time,
+    read with a name there.
+    """
+    count = max(len(code) - size + 1, 0)
+    columns = [code[k : k + count] for k in range(size)]
+    hashes, plain = _hashes(columns)
+    at = np.flatnonzero(plain >= least)
+    again = at[opens[at]]
+    named, fewer = _hashes([np.full(len(again), PLACEHOLDERS[b"<name>"], np.uint64), *(c[again] for c in columns[1:])])
+    return np.append(at, again), np.append(hashes[at], named), np.append(plain[at], fewer), np.arange(len(at) + len(again)) >= len(at)
 
 
 def known_words(benchmark: DataFrame) -> frozenset[bytes] | None:
@@ -130,33 +144,47 @@ def known_words(benchmark: DataFrame) -> frozenset[bytes] | None:
 
 
 def _windows(table: DataFrame, key: str, wanted=None) -> DataFrame:
-    """Template windows as ``key, at, window, slots``.
+    """Template windows as ``key, at, window, size, named, slots``.
 
-    ``wanted`` holds a filter by window hash, which the windows must pass, and
-    the words that it knows.
+    ``named`` marks a window read with a name as its first word.  Without ``wanted`` the texts are benchmark items; one of fewer than
+    ``WINDOW_WORDS`` words is a single window.  For documents, ``wanted``
+    holds a filter by window hash, which the windows must pass, the words that
+    it knows and the sizes of its windows.
     """
     codes: list[WordCodes] = []
 
     def cut(columns: list[list]) -> list[list]:
         if not codes:
             codes.append(WordCodes(wanted.value[1] if wanted else None))
-        out: list[list] = [[], [], [], []]
+        out: list[list] = [[], [], [], [], [], []]
         for row, text in zip(*columns, strict=True):
             words = text.split()
-            hashes, code = template_windows(words, codes[0])
-            keep = hashes != 0
-            if wanted:
-                keep &= wanted.value[0][(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-            for i in np.flatnonzero(keep).tolist():
-                slots = [words[i + k].strip(EDGES).lower().decode() for k in range(WINDOW_WORDS) if code[i + k] <= 3]
-                for column, value in zip(out, (row, i, int(hashes[i].astype(np.int64)), slots), strict=True):
-                    column.append(value)
+            code, opens = template(words, codes[0])
+            if not wanted:
+                opens[1:] = False  # what stands before the other words is part of the item
+            for size in wanted.value[2] if wanted else [min(len(words), WINDOW_WORDS)]:
+                if size < LEAST_PLAIN:
+                    continue
+                # A first word that is a name in the document may be a plain one in the item.
+                least = 0 if size < WINDOW_WORDS else LEAST_PLAIN - bool(wanted)
+                windows = template_windows(code, opens, size, least)
+                if wanted:
+                    keep = wanted.value[0][(windows[1] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                    windows = [column[keep] for column in windows]
+                for i, window, n, name in zip(*(column.tolist() for column in windows), strict=True):
+                    slots = [words[i + k].strip(EDGES).lower().decode() for k in range(size) if code[i + k] <= 3 or name and not k]
+                    if size < WINDOW_WORDS and n < LEAST_PLAIN:  # too few plain words for a template: the values must be equal
+                        rest = 64 - FILTER_BITS
+                        window = window >> rest << rest | xxhash.xxh64_intdigest(" ".join(slots)) >> FILTER_BITS
+                    window -= window >> 63 << 64
+                    for column, value in zip(out, (row, i, window, size, name, slots), strict=True):
+                        column.append(value)
         return out
 
-    return map_texts(table.select(key, utf8()), cut, f"{key} long, at long, window long, slots array<string>")
+    return map_texts(table.select(key, utf8()), cut, f"{key} long, at long, window long, size int, named boolean, slots array<string>")
 
 
-def best_match(hits: list[dict], total: int) -> tuple[int, bool] | None:
+def _best_match(hits: list[dict], total: int) -> tuple[int, bool] | None:
     """The most windows of an item that belong together in a document, and whether their values are changed.
 
     ``hits`` are the matching windows with their places ``at`` and ``item_at``
@@ -189,6 +217,12 @@ def best_match(hits: list[dict], total: int) -> tuple[int, bool] | None:
     return max(filter(None, map(judged, parts)), key=lambda m: (m[0], not m[1]), default=None)
 
 
+def best_match(hits: list[dict], total: int) -> tuple[int, bool] | None:
+    """The best match; another first word than the item's counts as a changed name only if nothing matches without it."""
+    steady = [h for h in hits if not h["named"] or h["old"][0] == h["new"][0]]
+    return _best_match(steady, total) or _best_match(hits, total)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark passage: ``doc_id, item_id, n_windows, coverage, reworded``.
 
@@ -197,20 +231,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with consistently changed ones.  Of several occurrences the fullest
     counts, an unchanged one first.  ``coverage`` is the share of the item's
     windows and ``reworded`` says whether other values fill the placeholders.
-    Items of fewer than ``WINDOW_WORDS`` words have no window and match
-    nothing, like null and empty texts.  Repeated rows count once; other
-    columns are ignored; an empty table on either side gives an empty result.
+    Items of fewer than ``WINDOW_WORDS`` words match as a whole, and with
+    fewer than ``LEAST_PLAIN`` plain words only unchanged.  Items of fewer than
+    ``LEAST_PLAIN`` words are ordinary phrases and match nothing, like null and
+    empty texts.  Repeated rows count once; other columns are ignored; an empty
+    table on either side gives an empty result.
     """
     spark = docs.sparkSession
     items = land(_windows(benchmark.where("item_id is not null"), "item_id").distinct(), "benchmark_windows")
-    places = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("p")).distinct().toArrow()
+    places = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("p"), "size").distinct().toArrow()
     passes = np.zeros(1 << FILTER_BITS, bool)
     passes[places["p"].to_numpy()] = True
-    found = _windows(docs.where("doc_id is not null"), "doc_id", spark.sparkContext.broadcast((passes, known_words(benchmark))))
+    wanted = spark.sparkContext.broadcast((passes, known_words(benchmark), places["size"].unique().to_pylist()))
+    found = _windows(docs.where("doc_id is not null"), "doc_id", wanted).drop("size", "named")
 
     totals = items.groupBy("item_id").agg(F.count_distinct("at").alias("total"))
-    pairs = found.join(items.select("item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("old")), "window")
-    hit = F.struct("at", "item_at", "old", F.col("slots").alias("new"))
+    pairs = found.join(items.select("item_id", "window", "named", F.col("at").alias("item_at"), F.col("slots").alias("old")), "window")
+    hit = F.struct("at", "item_at", "named", "old", F.col("slots").alias("new"))
     matched = pairs.groupBy("doc_id", "item_id").agg(F.collect_set(hit).alias("hits")).join(totals, "item_id")
 
     def judge(columns: list[list]) -> list[list]:

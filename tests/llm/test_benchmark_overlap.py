@@ -43,3 +43,15 @@ def test_each_occurrence_is_judged_by_itself(spark):
     assert got.keys() == {0, 1, 2, 3}
     assert got[0] == (False, 1) and got[1] == (True, 1) and got[3] == (True, 1)
     assert not got[2][0] and 0.5 < got[2][1] < 1
+
+
+def test_short_items_after_headings(spark):
+    items = [
+        "Janet buys nine green apples at the old market today.", "Peter sold all his old tools last week.",
+        "Which metal melts at room temperature?", "Who wrote Romeo and Juliet?", "What now?",
+    ]
+    texts = [f"Some heading\n{item}" for item in items] + [f"It ended. {item}" for item in items]
+    texts += ["It ended. Maria sold all his old tools last week.", "Who wrote Hansel and Gretel?", "Which metal melts at night?"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.reworded) for r in benchmark_leaks(documents(spark, texts), bench).collect()}
+    assert got == {(i + k, i, False) for i in range(4) for k in (0, 5)} | {(10, 1, True)}

@@ -1,4 +1,4 @@
-"""Boilerplate lines: lines that stand on a large share of a site's pages."""
+"""Boilerplate lines: lines that stand on many of a site's pages."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from flowcase.llm.text_batches import attach
 
 # A line is boilerplate on a site if over this share of its pages hold it, and at least so many pages.
-BOILERPLATE_SHARE = 0.1
+# Notices of a site's sections stand on a few hundredths of its pages; text of its own hardly ever repeats that often.
+BOILERPLATE_SHARE = 0.02
 LEAST_PAGES = 5
 
 

@@ -37,3 +37,12 @@ def test_matches_brute_force(spark):
     assert got.where("doc_id = 1").first().n_dropped == 1
     assert drop_boilerplate(docs.limit(0)).count() == 0
     assert drop_boilerplate(docs.union(docs)).count() == 2 * len(rows)
+
+
+def test_lines_on_a_few_hundredths_of_the_pages_go(spark):
+    every = {"all": 1, "tenth": 10, "twentieth": 20, "fortieth": 40, "hundredth": 100}
+    rows = [(i, "\n".join([f"page {i}", *(x for x, n in every.items() if i % n == 0)]), "en", "a", 0) for i in range(800)]
+    rows += [(1000 + i, f"small {i}\n" + "seldom" * (i < 4), "en", "b", 0) for i in range(20)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    left = {line for r in drop_boilerplate(docs).collect() for line in r.text.split("\n") if not line.startswith(("page", "small"))}
+    assert left == {"hundredth", "seldom", ""}

@@ -31,7 +31,9 @@ BLANKS = " \t\n\v\f\r"
 # Least spread of each statistic: smaller differences say nothing about quality.
 # In order: log word length, log symbols per hundred words, shares of repeated
 # lines, of repeated words and of capitals.
-FLOORS = (0.1, 0.6, 0.12, 0.12, 0.06)
+# With these and TAIL, about ten symbols per hundred words are too many where
+# others have none, and so is a fifth of the words in repeats.
+FLOORS = (0.1, 0.45, 0.05, 0.04, 0.05)
 
 # Groups with fewer texts use the estimate of their language.
 GROUP_ROWS = 200
@@ -39,7 +41,7 @@ GROUP_ROWS = 200
 # Share of a group's texts in its concentrated core, and the bound that only
 # this share of ordinary texts passes.
 CORE = 0.75
-TAIL = 1e-7
+TAIL = 1e-4
 STEPS = 3
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"

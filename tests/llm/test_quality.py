@@ -44,6 +44,19 @@ def test_counts_match_their_definition_and_outliers_go(spark):
     assert quality_verdicts(docs.union(docs)).count() == 6
 
 
+def test_texts_half_of_symbols_or_much_repeated_go(spark):
+    rng = random.Random(10)
+    good = [prose(rng, rng.randint(60, 400)) for _ in range(260)]
+    good += [" & ".join(prose(rng, 50).split(" ", 3)) for _ in range(5)]
+    # Made-up junk: a bar after every second word, and a passage of a seventh of the text that comes twice.
+    bars = [" ".join(w + " |" * (i % 2) for i, w in enumerate(prose(rng, n).split())) for n in (30, 60, 200, 600)]
+    twice = prose(rng, 280)
+    repeated = f"{twice} {prose(rng, 1400)} {twice}"
+    got = {r.doc_id: r for r in quality_verdicts(documents(spark, [*good, *bars, repeated])).collect()}
+    assert sum(got[i].kept for i in range(len(good))) >= len(good) - 3
+    assert not any(got[i].kept or got[i].base_failed for i in range(len(good), len(got)))
+
+
 def test_grades_on_held_out_documents(spark):
     root = str(data_root() / "sf0.1")
     docs = spark.read.parquet(f"{root}/documents.parquet")

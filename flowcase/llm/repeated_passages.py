@@ -4,9 +4,8 @@ A passage of ``length`` bytes is found through its anchor: the least hash of
 its ``GRAM``-byte strings.  Equal passages have equal anchors, so a text is cut
 into runs of passages that share an anchor, and only runs with an equal anchor
 need a comparison.  Equal runs are settled by their hashes.  Different runs
-around one anchor are put into suffix order, where equal passages are
-neighbours: a passage has an earlier match exactly if the order's previous or
-next smaller position shares ``length`` bytes with it.
+around one anchor are put into suffix order by their first ``length`` bytes,
+where equal passages share a place.
 """
 
 from __future__ import annotations

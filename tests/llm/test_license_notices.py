@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from flowcase.llm.license_notices import NOTICES, align, plain_words, scan_licenses
+from flowcase.llm.license_notices import NOTICES, align, license_texts, plain_words, scan_licenses
 from tests.llm.texts import documents, with_clashing
 
 
@@ -26,3 +26,16 @@ def test_finds_every_notice_with_its_place(spark):
     assert sum(r.doc_id == n + 3 and r.license == "Apache-2.0" for r in got) == 3
     assert 0.8 <= found[n + 4, "MIT-text"].coverage < 1
     assert scan_licenses(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_finds_whole_license_texts_and_their_later_paragraphs(spark):
+    whole = {name: b"\n".join(b" ".join(p) for p in parts).decode() for name, parts in license_texts().items()}
+    later = b"\n".join(b" ".join(p) for p in license_texts()["MIT-full"][1:]).decode()
+    texts = [f"Before it.\n{text}\nAfter it." for text in whole.values()]
+    texts += [f"Before it.\n{later}", "Copyright 2020 by nobody. All rights reserved."]
+    got = scan_licenses(documents(spark, texts)).collect()
+    found = {r.doc_id: (r.license, r.coverage) for r in got}
+    assert len(got) == len(found) == len(texts)
+    assert [found[i] for i in range(len(whole))] == [(name, 1) for name in whole]
+    assert found[len(whole)][0] == "MIT-full" and 0.5 < found[len(whole)][1] < 1
+    assert found[len(whole) + 1] == ("All-rights-reserved", 1)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from flowcase.llm.benchmark_overlap import benchmark_leaks
 from flowcase.llm.license_notices import scan_licenses
+from flowcase.llm.main_text import extract_main_text
 from flowcase.llm.near_duplicates import near_duplicate_groups
 from flowcase.llm.quality_model import grade_documents, train_grades
 from flowcase.llm.quality_rules import quality_verdicts
 from flowcase.llm.repeated_passages import remove_repeats
 from flowcase.llm.shards import shard_documents
 from flowcase.llm.site_lines import drop_boilerplate
+from flowcase.llm.token_alignment import align_corpus, aligned_documents
 from flowcase.llm.tokenizer import token_digests
 from flowcase.llm.url_filter import LABELLED_URLS, filter_urls
 from flowcase.sources.tables import read_table
@@ -88,3 +90,13 @@ def site_lines(spark: SparkSession, root: str) -> DataFrame:
 def licenses(spark: SparkSession, root: str) -> DataFrame:
     """License notices of all documents with coverage and place."""
     return scan_licenses(read_table(spark, root, "documents"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, and how common its links are."""
+    return aligned_documents(align_corpus(read_table(spark, root, "documents")))
+
+
+def main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, root, "pages"))

@@ -55,8 +55,8 @@ def prune_custom_fields(fetches: DataFrame, keep: Sequence[str] = DEFAULT_KEEP)
     kept_set = kept_member_names(F.col("_names"), keep)
     dropped = F.filter(F.col("_names"), lambda n: ~F.array_contains(kept_set, n))
     return (
-        fetches.select("fetch_id", "issue_key", names.alias("_names"))
-        .where(F.col("_names").isNotNull())
+        fetches.where(I.is_json_object("fields"))
+        .select("fetch_id", "issue_key", names.alias("_names"))
         .select("fetch_id", "issue_key", kept.alias("kept_names"), F.array_sort(dropped).alias("dropped"))
     )
 

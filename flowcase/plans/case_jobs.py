@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcase.operators import cases as C
-from flowcase.operators import reconcile as X
-from flowcase.operators import registry as G
 from flowcase.plans.grid_jobs import GridModel
 from flowcase.session import run_dir
 from flowcase.sinks.csv_import import export_layout, import_csv_sink, label_width, read_import_csv
-from flowcase.sinks.requests import creation_requests, label_update_requests
+from flowcase.sinks.requests import creation_requests
 from flowcase.sources.tables import input_state, read_table
 
 
@@ -63,7 +61,7 @@ def build_cases(
 _CASES: dict[tuple, CaseModel] = {}
 
 
-def _model(spark: SparkSession, root: str) -> CaseModel:
+def case_model(spark: SparkSession, root: str) -> CaseModel:
     """The generation run of ``root``, built once per session while the folder's files stay the same."""
     key = input_state(spark, root, "sheet_cells", "process_registry", "owner_accounts")
     if key not in _CASES:
@@ -76,15 +74,15 @@ def _model(spark: SparkSession, root: str) -> CaseModel:
 
 
 def case_ids(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).cases.select("process_id", "tcid")
+    return case_model(spark, root).cases.select("process_id", "tcid")
 
 
 def import_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).rows
+    return case_model(spark, root).rows
 
 
 def case_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).payloads.select("process_id", "tcid", "description", "payload")
+    return case_model(spark, root).payloads.select("process_id", "tcid", "description", "payload")
 
 
 def consolidate(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +104,7 @@ def consolidate(spark: SparkSession, root: str) -> DataFrame:
 def import_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the current run's import file and read it back as text."""
     path = f"{run_dir(spark, 'imports')}/import.csv"
-    import_csv_sink(_model(spark, root).rows, path)
+    import_csv_sink(case_model(spark, root).rows, path)
     return read_import_csv(spark, path)
 
 
@@ -114,10 +112,10 @@ def generate_test_cases(spark: SparkSession, root: str) -> DataFrame:
     """The full generation run: import file, stored payloads and the creation outbox.
 
     The import file and the payloads are written into the run folder; the
-    returned outbox holds one idempotent creation request per new case, to be
-    sent by the request sink, whose receipts then feed :func:`record_creations`.
+    returned outbox holds one idempotent creation request per new case.  Runs
+    that build on each other are made by :class:`flowcase.plans.case_runs.CaseRuns`.
     """
-    model = _model(spark, root)
+    model = casecase_model(spark, root)
     out = run_dir(spark, "generation")
     import_csv_sink(model.rows, f"{out}/import.csv")
     store = f"{out}/payload_store"
@@ -126,32 +124,3 @@ def generate_test_cases(spark: SparkSession, root: str) -> DataFrame:
     outbox = creation_requests(model.payloads)
     outbox.write.parquet(f"{out}/outbox")
     return spark.read.parquet(f"{out}/outbox")
-
-
-def record_creations(spark: SparkSession, root: str, receipts: DataFrame, out: str | None = None) -> DataFrame:
-    """Close a generation run with the tracker's receipts (``process_id, issue_key``, null on error).
-
-    Writes into the run folder ``out``: the registry with the new keys, one
-    request per new label, the payload store with the new payloads, and the
-    processes that now have a case, which :func:`build_cases` leaves out of
-    the next run.  Repeated receipts change nothing.  Returns the outcome of
-    each case.
-    """
-    model = _model(spark, root)
-    out = out or run_dir(spark, "creations")
-    registry = read_table(spark, root, "process_registry")
-    store = X.payload_store_scan(read_table(spark, root, "payload_saves")).select("description", "payload", "summary")
-    created = receipts.where("issue_key is not null").groupBy("process_id").agg(F.min("issue_key").alias("issue_key"))
-    created.write.parquet(f"{out}/created")
-    created = spark.read.parquet(f"{out}/created")
-
-    C.creation_outcomes(model.header, created, registry, store).write.parquet(f"{out}/outcomes")
-    outcomes = spark.read.parquet(f"{out}/outcomes")
-    G.register_issue_keys(registry, created.toDF("path", "new_key")).write.parquet(f"{out}/registry")
-    labels = outcomes.select("issue_key", F.explode("labels").alias("label"))
-    labels = labels.withColumn("request_key", F.concat_ws(":label:", "issue_key", "label"))
-    label_update_requests(labels).write.parquet(f"{out}/label_requests")
-    added = model.payloads.join(outcomes.where("payload_added").select("process_id"), "process_id", "left_semi")
-    added = added.select("description", "payload", F.col("fields.summary").alias("summary"))
-    store.unionByName(added).write.parquet(f"{out}/payload_store")
-    return outcomes

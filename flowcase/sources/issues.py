@@ -83,14 +83,3 @@ def quarantine(fetches: DataFrame) -> DataFrame:
         F.coalesce(F.col("latest_valid_at") >= F.col("fetched_at"), F.lit(False)).alias("later_valid"),
     )
 
-
-def land_fetches(fetches: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the current-issue table and the quarantine under ``out_dir`` and return their paths.
-
-    The current table holds the parsed members too.  Every report reads it
-    afterwards, and reads only the members it needs.
-    """
-    paths = {"current": f"{out_dir}/current_issues", "quarantine": f"{out_dir}/quarantine"}
-    with_members(current_issues(fetches)).write.mode("errorifexists").parquet(paths["current"])
-    quarantine(fetches).write.mode("errorifexists").parquet(paths["quarantine"])
-    return paths

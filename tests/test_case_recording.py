@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowcase.operators import cases as C
 from flowcase.plans import case_jobs
+from flowcase.plans.case_runs import CaseRuns, create_all_cases
 from flowcase.sources.tables import read_table
 
 
@@ -26,20 +27,70 @@ def test_outcomes_of_a_small_run(spark):
     }
 
 
+def failing(requests, run, share=3):
+    """Made-up receipts: every third request of a run fails."""
+    key = F.when(F.col("tcid") % share != 0, F.concat_ws("-", F.lit("NEW"), F.lit(run), F.col("tcid")))
+    return requests.select("process_id", key.alias("issue_key"))
+
+
+def store() -> str:
+    return tempfile.mkdtemp(prefix="flowcase-test-") + "/store"
+
+
 def test_next_run_offers_only_failed_cases(spark, sf0001):
-    cases = case_jobs.case_ids(spark, sf0001)
-    receipts = cases.select("process_id", F.when(F.col("tcid") % 3 != 0, F.concat(F.lit("NEW-"), F.col("tcid"))).alias("issue_key"))
-    out = tempfile.mkdtemp(prefix="flowcase-test-") + "/run"
-    outcome = case_jobs.record_creations(spark, sf0001, receipts.union(receipts), out).collect()
-    assert len(outcome) == cases.count() > 0
-    registry = spark.read.parquet(f"{out}/registry")
+    runs = CaseRuns(spark, sf0001, store())
+    offer = runs.next_offer()
+    assert ids(offer.header) == ids(case_jobs.case_ids(spark, sf0001))
+    receipts = failing(offer.requests, 1)
+    outcome = runs.record(offer, receipts.union(receipts)).collect()
+    assert len(outcome) == offer.header.count() > 0
+    registry = runs.registry()
     assert registry.count() == read_table(spark, sf0001, "process_registry").count()
     assert {r.issue_key for r in outcome if r.seq} <= {r.issue_key for r in registry.collect()}
+    failed = {r.process_id for r in outcome if r.retry}
+    assert ids(runs.next_offer().header) == failed
+    # The same registry gives the same cases to a run that is built from the start.
     again = case_jobs.build_cases(
         read_table(spark, sf0001, "sheet_cells"), registry, read_table(spark, sf0001, "owner_accounts"),
-        created=spark.read.parquet(f"{out}/created"),
+        created=runs.offers().where("issue_key is not null"),
     )
-    assert {r.process_id for r in again.cases.collect()} == {r.process_id for r in outcome if r.retry}
+    assert ids(again.cases) == failed
+
+
+def ids(df) -> set[str]:
+    return {r.process_id for r in df.collect()}
+
+
+def test_runs_go_on_until_every_process_has_one_case(spark, sf0001):
+    def one(requests, run):  # made-up receipts: only the first request of a run succeeds
+        key = F.when(F.col("tcid") == 1, F.lit(f"NEW-{run}"))
+        return requests.select("process_id", key.alias("issue_key"))
+
+    whole, parts = store(), store()
+    got = {tuple(r) for r in create_all_cases(spark, sf0001, whole, one).collect()}
+    left, run, expected = sorted(ids(case_jobs.case_ids(spark, sf0001))), 1, set()
+    rows = read_table(spark, sf0001, "process_registry").where("path is not null").groupBy("path").agg(F.min("seq").alias("seq"))
+    seqs = {r.path: r.seq for r in rows.collect()}
+    while left:
+        numbered = list(enumerate(left, 1))
+        expected |= {(p, run, n, f"NEW-{run}" if n == 1 else None, seqs.get(p) if n == 1 else None) for n, p in numbered}
+        left, run = [p for n, p in numbered if n > 1], run + 1
+    assert got == expected and run > 3
+    create_all_cases(spark, sf0001, parts, one, most_runs=1)
+    assert {tuple(r) for r in create_all_cases(spark, sf0001, parts, one).collect()} == expected
+
+
+def test_receipts_delivered_twice_or_late_change_nothing_else(spark, sf0001):
+    runs = CaseRuns(spark, sf0001, store())
+    offer = runs.next_offer()
+    runs.record(offer, failing(offer.requests, 1))
+    before = [sorted(map(tuple, t.collect()), key=str) for t in (runs.offers(), runs.registry(), runs.payload_store())]
+    labels = runs.tables.read("label_requests").count()
+    runs.record(offer, failing(offer.requests, 1))
+    assert before == [sorted(map(tuple, t.collect()), key=str) for t in (runs.offers(), runs.registry(), runs.payload_store())]
+    assert runs.tables.read("label_requests").count() == labels
+    runs.record(offer, failing(offer.requests, 1, share=10**6))  # the failed requests did succeed after all
+    assert runs.next_offer().header.isEmpty()
 
 
 def test_new_files_are_seen_in_the_same_session(spark, sf0001):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from flowcase.functions import issue as I
 from flowcase.functions.timestamps import hours_between, iso_or_date_utc
@@ -197,3 +198,27 @@ def deployment_chain_gaps(current: DataFrame, log: DataFrame) -> DataFrame:
         "release", "issue_key", "environment", "test_date", "uat_date", "prd_date",
         F.array_join("_inv", ", ").alias("inversions"),
     )
+
+
+def backlog_trend(current: DataFrame) -> DataFrame:
+    """Per project and day: issues created, resolved and still open at its end.
+
+    A project's days run from its first creation to the last event of all
+    projects, days without events included.  Issues are first counted per day,
+    so the running balance goes over a project's calendar, not its issues.
+    """
+    created = iso_or_date_utc(I.text("created")).cast("date")
+    resolved = iso_or_date_utc(I.text("resolutiondate")).cast("date")
+    issues = current.select(I.project_key().alias("project"), created.alias("created"), resolved.alias("resolved")).where("created is not null")
+    events = issues.select("project", F.explode(F.array(
+        F.struct(F.col("created").alias("day"), F.lit(1).alias("created"), F.lit(0).alias("resolved")),
+        F.struct(F.greatest("created", "resolved").alias("day"), F.lit(0).alias("created"), F.lit(1).alias("resolved")),
+    )).alias("e"), "resolved").where("e.created = 1 or resolved is not null")
+    daily = events.groupBy("project", "e.day").agg(F.sum("e.created").alias("created"), F.sum("e.resolved").alias("resolved"))
+    last = daily.agg(F.max("day")).first()[0]
+    firsts = daily.groupBy("project").agg(F.min("day").alias("first"))
+    calendar = firsts.select("project", F.explode(F.sequence("first", F.lit(last).cast("date"))).alias("day"))
+    quiet = calendar.select("project", "day", F.lit(0).alias("created"), F.lit(0).alias("resolved"))
+    days = daily.unionByName(quiet).groupBy("project", "day").agg(F.sum("created").alias("created"), F.sum("resolved").alias("resolved"))
+    so_far = Window.partitionBy("project").orderBy("day")
+    return days.withColumn("open_issues", F.sum(F.col("created") - F.col("resolved")).over(so_far))

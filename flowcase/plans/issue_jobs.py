@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowcase.operators import issue_metrics as M
 from flowcase.operators import reports as R
+from flowcase.operators.issue_links import requirement_coverage as requirement_tests
 from flowcase.plans.landing import current, current_with_members, quarantined
 from flowcase.session import run_dir
 from flowcase.sinks.reports import read_report, report_sink
 from flowcase.sources.issues import valid_fetches
 from flowcase.sources.tables import read_table
+from flowcase.sources.tracker import search_gaps as gaps_of
 
-# Fixed run time used when a job is run without one, so reruns are comparable.
-DEFAULT_RUN_TS = datetime(2026, 7, 1, tzinfo=timezone.utc)
+# Run time of the report summary when none is given.
+GIVEN_RUN_TS = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 
 def issue_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -30,27 +32,28 @@ def issue_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantined(spark, root).select("fetch_id", "issue_key", "fetched_at", "reason", "later_valid")
 
 
-def _stored(report: DataFrame, name: str, run_ts: datetime, sheet_col: str | None = None) -> DataFrame:
-    spark = report.sparkSession
-    root = run_dir(spark, "reports")
-    report_sink(report, root, name, run_ts, sheet_col).collect()
-    return read_report(spark, root, name, run_ts, report.columns)
+def _stored(report: DataFrame, name: str, folder: str | None, sheet_col: str | None = None) -> DataFrame:
+    """Store a report under the time at which it ran, and read it back."""
+    spark, run_ts = report.sparkSession, datetime.now(timezone.utc)
+    folder = folder or run_dir(spark, "reports")
+    report_sink(report, folder, name, run_ts, sheet_col)
+    return read_report(spark, folder, name, run_ts, report.schema)
 
 
-def issue_log(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Flat log of all current issues, stored as a report with its row count."""
+def issue_log(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Flat log of all current issues, stored in ``folder`` with its run time and row count."""
     log = R.issue_log(current_with_members(spark, root), read_table(spark, root, "watcher_lists"))
-    return _stored(log, "issue_log", run_ts)
+    return _stored(log, "issue_log", folder)
 
 
-def execution_report(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def execution_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Tests by outcome with linked bugs, stored with one sheet per outcome."""
-    return _stored(R.execution_report(current_with_members(spark, root)), "execution_report", run_ts, "status")
+    return _stored(R.execution_report(current_with_members(spark, root)), "execution_report", folder, "status")
 
 
-def deployment_log(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def deployment_log(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Deployment dates per environment with gap notes, stored as a report."""
-    return _stored(R.deployment_log(current_with_members(spark, root)), "deployment_log", run_ts)
+    return _stored(R.deployment_log(current_with_members(spark, root)), "deployment_log", folder)
 
 
 def release_notes(spark: SparkSession, root: str, release: str = "R2025.03") -> DataFrame:
@@ -75,7 +78,7 @@ def prune_custom_fields(spark: SparkSession, root: str, keep=R.DEFAULT_KEEP) ->
     return R.prune_custom_fields(read_table(spark, root, "issue_fetches"), keep)
 
 
-def report_sink_summary(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def report_sink_summary(spark: SparkSession, root: str, run_ts: datetime = GIVEN_RUN_TS) -> DataFrame:
     """Store the execution report with one part per outcome and return the per-sheet counts."""
     report = R.execution_report(current_with_members(spark, root))
     return report_sink(report, run_dir(spark, "reports"), "execution_report", run_ts, "status")
@@ -121,3 +124,18 @@ def status_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_registry_keys(spark: SparkSession, root: str) -> DataFrame:
     return M.stale_registry_keys(read_table(spark, root, "process_registry"), current_with_members(spark, root))
+
+
+def backlog_trend(spark: SparkSession, root: str) -> DataFrame:
+    """How each project's open issues grow and shrink from day to day."""
+    return M.backlog_trend(current_with_members(spark, root))
+
+
+def requirement_coverage(spark: SparkSession, root: str, types=("Requirement", "Story")) -> DataFrame:
+    """Requirements with their tests by outcome and open bugs, to find untested and failing ones."""
+    return requirement_tests(current_with_members(spark, root), types)
+
+
+def search_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Offsets of stored searches to fetch again before a report uses them."""
+    return gaps_of(read_table(spark, root, "search_pages"))

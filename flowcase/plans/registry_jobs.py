@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowcase.operators import case_updates as U
 from flowcase.operators import reconcile as X
 from flowcase.operators import registry as G
+from flowcase.plans.grid_jobs import model
 from flowcase.plans.landing import current_with_members
-from flowcase.session import run_dir
+from flowcase.session import land, run_dir
 from flowcase.sources.tables import read_table
 
 REGISTRY_COLUMNS = ["seq", "url", "filename", "issue_key", "path", "tree"]
@@ -71,6 +73,22 @@ def case_drift(spark: SparkSession, root: str) -> DataFrame:
     return X.case_drift(read_table(spark, root, "process_registry"), stored, current_with_members(spark, root))
 
 
+def outdated_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Created test cases whose process model has other steps by now."""
+    stored = X.payload_store_scan(read_table(spark, root, "payload_saves"))
+    return U.outdated_cases(read_table(spark, root, "process_registry"), stored, model(spark, root).steps)
+
+
+def merge_case_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changed models merged into live cases; the update requests are queued in the run folder."""
+    stored = X.payload_store_scan(read_table(spark, root, "payload_saves"))
+    found = land(U.merge_case_changes(
+        read_table(spark, root, "process_registry"), stored, model(spark, root).steps, current_with_members(spark, root)
+    ), "case_changes")
+    U.case_update_requests(found).write.parquet(f"{run_dir(spark, 'case_updates')}/outbox")
+    return found
+
+
 def label_requests(spark: SparkSession, root: str) -> DataFrame:
     stored = X.payload_store_scan(read_table(spark, root, "payload_saves"))
     return X.label_requests(read_table(spark, root, "process_registry"), stored)

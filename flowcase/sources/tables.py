@@ -14,6 +14,7 @@ TABLES = (
     "catalog_pages",
     "payload_saves",
     "step_snapshots",
+    "search_pages",
 )
 
 

@@ -223,3 +223,11 @@ def test_only_whole_json_objects_are_valid(spark):
     f = spark.createDataFrame([(i, f"K-{i}", 0, T0, text) for i, text in enumerate(good + bad)], FETCH)
     assert {r.fetch_id for r in current_issues(f).collect()} == set(range(len(good)))
     assert quarantine(f).count() == len(bad)
+
+
+def test_only_whole_objects_are_pruned(spark):
+    f = fetches(spark, [
+        ("A-1", {"summary": None, "customfield_10091": 1, "customfield_5": 2}, T0), ("A-2", '{"a":1} x', T0), ("A-3", '{"a":1}{"b":2}', T0),
+        ("A-4", "[1]", T0), ("A-5", "", T0),
+    ])
+    assert [tuple(r)[1:] for r in R.prune_custom_fields(f).collect()] == [("A-1", ["customfield_10091", "summary"], ["customfield_5"])]

@@ -12,9 +12,10 @@ from xml.sax.saxutils import escape
 
 from pyspark.sql import functions as F
 
+from flowcase.plans import issue_jobs
 from flowcase.operators import reconcile as X
 from flowcase.sinks.csv_import import import_csv_sink, read_import_csv
-from flowcase.sinks.reports import read_report, report_sink
+from flowcase.sinks.reports import read_report, report_sink, stored_reports
 from flowcase.sinks.requests import request_sink
 from flowcase.sources.snapshots import daily_snapshot
 from flowcase.sources.step_exports import step_csv_scan, write_step_export
@@ -192,8 +193,21 @@ def test_report_sink_counts_sheets_and_reads_back(spark):
     root, ts = scratch(), datetime(2025, 3, 1, 12, 0)
     counts = {r.sheet: r.row_count for r in report_sink(report, root, "rep", ts, "status").collect()}
     assert counts == {"PASS": 2, "FAIL": 1, "null": 1}
-    back = read_report(spark, root, "rep", ts, report.columns)
+    back = read_report(spark, root, "rep", ts, report.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
+    later = datetime(2025, 3, 2)
+    report_sink(report.where("k = 'a'"), root, "rep", later)
+    report_sink(report.where("false"), root, "none", later)
+    assert read_report(spark, root, "none", later, report.schema).count() == 0
+    kept = {(r.name, r.run_ts, r.sheet, r.row_count) for r in stored_reports(spark, root).collect()}
+    assert kept == {("rep", ts, "PASS", 2), ("rep", ts, "FAIL", 1), ("rep", ts, "null", 1), ("rep", later, "rep", 1)}
+
+
+def test_reports_are_stored_with_their_real_run_time(spark, sf0001):
+    folder, start = scratch(), datetime.now()
+    rows = issue_jobs.issue_log(spark, sf0001, folder).count()
+    (stored,) = stored_reports(spark, folder).collect()
+    assert (stored.name, stored.row_count) == ("issue_log", rows) and start <= stored.run_ts <= datetime.now()
 
 
 def test_import_csv_round_trip_keeps_spaces_and_order(spark):

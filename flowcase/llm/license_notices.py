@@ -11,6 +11,7 @@ are reported together with their share of the whole text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from dataclasses import dataclass, field
 from importlib.resources import files
@@ -133,8 +134,11 @@ class NoticeIndex:
         return shifts
 
 
-def align(notice: list[bytes], words: list[bytes], shift: int, band: int = BAND) -> tuple[int, int, int]:
-    """Most words of ``notice`` matched in order within ``band`` of a shift, with the first and last place in ``words``."""
+def align(notice: list[bytes], words: list[bytes], shift: int, band: int = BAND, low: int = 0) -> tuple[int, int, int]:
+    """Most words of ``notice`` matched in order within ``band`` of a shift, with the first and last place in ``words``.
+
+    No place before ``low`` counts.  Of equally full matches the tightest does, then the first.
+    """
     none = (0, -1, -1)
     above = [none] * (2 * band + 2)
     for i, word in enumerate(notice):
@@ -142,12 +146,12 @@ def align(notice: list[bytes], words: list[bytes], shift: int, band: int = BAND)
         for k in range(2 * band + 1):
             j = i + shift + k - band
             best = max(above[k + 1], row[-1] if row else none)
-            if 0 <= j < len(words) and words[j] == word:
+            if low <= j < len(words) and words[j] == word:
                 count, first, _ = above[k]
                 best = max(best, (count + 1, first if count else j, j))
             row.append(best)
         above = [*row, none]
-    return max(above)
+    return max(above, key=lambda cell: (cell[0], cell[1] - cell[2]))
 
 
 def join_paragraphs(hits: list[tuple[int, int, int, int]], parts: list[list[bytes]]) -> list[tuple[int, int, int]]:
@@ -180,16 +184,18 @@ def find_notices(text: bytes, index: NoticeIndex, least: float = LEAST_COVERAGE)
     words = plain_words(text)
     hits = defaultdict(list)
     for (name, part), shifts in index.candidates(words).items():
-        notice, last = index.notices[name][part], None
+        notice, missed, taken = index.notices[name][part], None, -1
         for shift in sorted(shifts):
-            if last is not None and shift - last <= BAND:
-                continue  # inside the band of the place before
+            if shift + BAND <= taken or (missed is not None and shift - missed <= BAND):
+                continue  # inside the match before, or in a band that was searched in vain
             if len(notice) >= LONG_WORDS and sum(shifts.get(shift + d, 0) for d in range(-BAND, BAND + 1)) < 2:
                 continue
-            last = shift
-            count, first, end = align(notice, words, shift)
+            count, first, end = align(notice, words, shift, low=taken + 1)
             if count >= least * len(notice):
                 hits[name].append((first, end, part, count))
+                missed, taken = None, end
+            else:
+                missed = shift
     if not hits:
         return []
     found = []
@@ -197,12 +203,13 @@ def find_notices(text: bytes, index: NoticeIndex, least: float = LEAST_COVERAGE)
         parts = index.notices[name]
         total = sum(map(len, parts))
         found += [(count, count / total, name, first, end) for count, first, end in join_paragraphs(list(set(places)), parts)]
-    best: list[tuple[str, float, int, int]] = []
+    best: list[tuple[int, int, str, float]] = []  # in page order, none overlapping another
     for _, share, name, first, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
-        if all(end < other[2] or other[3] < first for other in best):
-            best.append((name, share, first, end))
+        at = bisect_left(best, (first,))
+        if (at == 0 or best[at - 1][1] < first) and (at == len(best) or end < best[at][0]):
+            best.insert(at, (first, end, name, share))
     spans = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(_PLAIN))]
-    return [(name, share, spans[a][0], spans[b][1]) for name, share, a, b in sorted(best, key=lambda f: f[2])]
+    return [(name, share, spans[a][0], spans[b][1]) for a, b, name, share in best]
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:

@@ -29,7 +29,7 @@ def boilerplate_lines(
     """
     pages = docs.select(F.col(site).alias("site"), F.xxhash64("text").alias("page"), "text").where("text is not null")
     lines = pages.select("site", "page", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-    lines = lines.where(F.trim("line") != "").select("site", "page", _key(F.col("line")).alias("line")).distinct()
+    lines = lines.where(F.col("line").rlike(r"\S")).select("site", "page", _key(F.col("line")).alias("line")).distinct()
     found = lines.groupBy("site", "line").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least_pages)
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("total"))
     common = attach(found, totals, ["site"], F.col("line")).where(F.col("found") > share * F.col("total"))
@@ -44,14 +44,17 @@ def drop_boilerplate(
 
     Every document stays, also one that has no line left.  Null texts stay
     null; blank lines are never boilerplate; a null site is a site of its
-    own.  Repeated rows count as one page and stay repeated.  Other columns
+    own.  A column ``n_dropped`` is replaced.  Repeated rows count as one page and stay repeated.  Other columns
     are passed on; an empty table gives an empty result.
     """
-    common = boilerplate_lines(docs, site, share, least_pages).withColumnsRenamed({"site": site, "lines": "_lines"})
-    marked = attach(docs, common, [site], F.xxhash64("text"))
+    others = [c for c in docs.columns if c not in ("text", "n_dropped")]
+    # The other columns travel in one, so that none can clash with those used here.
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(f"`{site}`").alias("site"), "text")
+    marked = attach(packed, boilerplate_lines(docs, site, share, least_pages), ["site"], F.xxhash64("text"))
     lines = F.split("text", "\n")
-    left = F.filter(lines, lambda x: ~F.array_contains("_lines", _key(x)))
-    marked = marked.withColumn("_left", F.when(F.col("_lines").isNotNull() & F.col("text").isNotNull(), left))
-    text = F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n"))
-    dropped = F.when(F.col("_left").isNull(), F.lit(0)).otherwise(F.size(lines) - F.size("_left"))
-    return marked.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], dropped.alias("n_dropped"))
+    left = F.filter(lines, lambda x: ~F.array_contains("lines", _key(x)))
+    marked = marked.withColumn("left", F.when(F.col("lines").isNotNull() & F.col("text").isNotNull(), left))
+    text = F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join("left", "\n"))
+    dropped = F.when(F.col("left").isNull(), F.lit(0)).otherwise(F.size(lines) - F.size("left"))
+    kept = [text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "n_dropped"]
+    return marked.select(*kept, dropped.alias("n_dropped"))

@@ -30,6 +30,9 @@ LEAF_CHARS = 4096
 # First window, in characters on either side of a border; it doubles until it ends at fixed points.
 WINDOW_CHARS = 64
 
+# A run of white space too long for the pattern matcher, whose stack grows with it.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{4097,}")
+
 _FIXED = re.compile(r"(?<=[^\s\x1c-\x1f\x85])(?=[ \t\n\r])")
 
 
@@ -43,11 +46,38 @@ class TreeTokenizer:
         for token, rank in ranks.items():
             self.bytes_of[rank] = token
         self.sizes = np.array([len(t) for t in self.bytes_of])
+        self.ranks, self.single = ranks, np.array([ranks.get(bytes([b]), 0) for b in range(256)])
+
+    def _pieces(self, text: str) -> np.ndarray:
+        """Tokens of a text that is cut as a whole; very long white space is merged here."""
+        found, at = [], 0
+        for run in _LONG_BLANK.finditer(text) if len(text) > self.leaf else ():
+            end = run.end() - (run.end() < len(text))  # the last blank belongs to what follows
+            found += [self.codec.encode_ordinary(text[at : run.start()]), self._merge(text[run.start() : end].encode())]
+            at = end
+        return np.concatenate([*found, self.codec.encode_ordinary(text[at:])]).astype("<u4")
+
+    def _merge(self, piece: bytes) -> np.ndarray:
+        """Tokens of one piece: the pair of the lowest rank is merged wherever it stands, until none is left."""
+        ids = self.single[np.frombuffer(piece, np.uint8)]
+        while True:
+            pairs = ids[:-1] << 32 | ids[1:]
+            ranks = {self.ranks.get(self.bytes_of[p >> 32] + self.bytes_of[p & 0xFFFFFFFF]): p for p in np.unique(pairs).tolist()}
+            ranks.pop(None, None)
+            if not ranks:
+                return ids
+            best = min(ranks)
+            at = np.flatnonzero(pairs == ranks[best])
+            # Of pairs that overlap, every second one counts, from the left.
+            run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
+            at = at[(np.arange(len(at)) - run_start) % 2 == 0]
+            ids[at] = best
+            ids = np.delete(ids, at + 1)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
         if len(text) <= self.leaf:
-            return np.array(self.codec.encode_ordinary(text), dtype="<u4")
+            return self._pieces(text)
         middle = len(text) // 2
         return self.join(text, middle, self.encode(text[:middle]), self.encode(text[middle:]))
 
@@ -61,7 +91,7 @@ class TreeTokenizer:
             if starts and ends:
                 break
             size *= 2
-        again = np.array(self.codec.encode_ordinary(text[starts[0] : ends[0]]), dtype="<u4")
+        again = self._pieces(text[starts[0] : ends[0]])
         return np.concatenate([
             left[: self._tokens(left, len(text[starts[0] : middle].encode()), True)],
             again,

@@ -39,3 +39,16 @@ def test_finds_whole_license_texts_and_their_later_paragraphs(spark):
     assert [found[i] for i in range(len(whole))] == [(name, 1) for name in whole]
     assert found[len(whole)][0] == "MIT-full" and 0.5 < found[len(whole)][1] < 1
     assert found[len(whole) + 1] == ("All-rights-reserved", 1)
+
+
+def test_each_of_many_close_notices_is_found(spark):
+    notice = "All rights reserved."
+    texts = [" ".join([notice] * n) if gap == 0 else (" " + "word " * gap).join([notice] * n) for gap in range(9) for n in (3, 500)]
+    texts.append("All the rights are reserved. All rights reserved.")
+    places = {}
+    for r in scan_licenses(documents(spark, texts)).collect():
+        places.setdefault(r.doc_id, []).append((r.start_byte, r.end_byte))
+    for i, text in enumerate(texts[:-1]):
+        starts = [at for at in range(len(text)) if text.startswith("All", at)]
+        assert sorted(places[i]) == [(at, places[i][0][1] - places[i][0][0] + at) for at in starts]
+    assert len(places[len(texts) - 1]) == 1

@@ -46,3 +46,12 @@ def test_lines_on_a_few_hundredths_of_the_pages_go(spark):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
     left = {line for r in drop_boilerplate(docs).collect() for line in r.text.split("\n") if not line.startswith(("page", "small"))}
     assert left == {"hundredth", "seldom", ""}
+
+
+def test_blank_lines_of_any_kind_stay_and_a_second_run_works(spark):
+    rows = [(i, f"own {i}\r\n\r\n \t\nmenu\r\nend {i}", "en", "a", 0) for i in range(40)]
+    once = drop_boilerplate(with_clashing(spark.createDataFrame(rows, SCHEMA)))
+    again = drop_boilerplate(once.withColumnRenamed("lang", "row").withColumnRenamed("key", "left"))
+    for got, dropped in ((once, 1), (again, 0)):
+        assert {(r.doc_id, r.text, r.n_dropped) for r in got.collect()} == {(i, f"own {i}\r\n\r\n \t\nend {i}", dropped) for i in range(40)}
+    assert again.columns.count("n_dropped") == 1

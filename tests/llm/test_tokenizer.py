@@ -47,3 +47,17 @@ def test_documents(spark, ranks):
     encoded = encode_documents(docs.union(docs)).collect()
     assert len(encoded) == 2 * len(rows) and all(r.round_trip for r in encoded)
     assert token_digests(docs.limit(0)).count() == 0
+
+
+def test_white_space_of_any_length(ranks):
+    rng = random.Random(9)
+    tree = TreeTokenizer(ranks)
+    for kinds in (" ", "\n", " \n", "\n\t \u3000", "\r\n"):
+        for size in (2, 3, 4, 5000):
+            blank = "".join(rng.choices(kinds, k=size))
+            assert tree._merge(blank.encode()).tolist() == tree.codec.encode_ordinary(blank)
+        mixed = "start" + "".join(rng.choices(kinds, k=20_000)) + "the middle" + kinds * 10_000 + " end"
+        assert tree.encode(mixed).tolist() == tree.codec.encode_ordinary(mixed)
+    for text in (" " * 2_000_000, "a" + "\n" * 2_000_000 + " b"):
+        ids = tree.encode(text)
+        assert tree.decode(ids) == text.encode() and len(ids) <= len(text)

@@ -51,8 +51,9 @@ def process_steps(objects: DataFrame, role_app: DataFrame, order: DataFrame) ->
 
 def case_applications(steps: DataFrame) -> DataFrame:
     """Distinct applications per process in first-use order, as a list and as text."""
-    apps = steps.groupBy("process_id").agg(F.array_sort(F.collect_list(F.struct("step_no", "application"))).alias("a"))
-    ordered = F.array_distinct(F.transform("a", lambda x: x.getField("application")))
+    firsts = steps.groupBy("process_id", "application").agg(F.min("step_no").alias("first"))
+    apps = firsts.groupBy("process_id").agg(F.array_sort(F.collect_list(F.struct("first", "application"))).alias("a"))
+    ordered = F.transform("a", lambda x: x.getField("application"))
     return apps.select(
         "process_id",
         F.size(ordered).cast("int").alias("n_applications"),

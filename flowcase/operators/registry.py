@@ -32,6 +32,9 @@ TITLE_PATTERN = r"(?s)<h1\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?pageTitle(?:\s[^\"]
 ACTIVE_SPAN_PATTERN = r"(?s)<span\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?active(?:\s[^\"]*)?\"[^>]*>(.*?)</span>"
 TAG_PATTERN = r"<[^>]*>"
 
+# Stands between breadcrumb texts that are decoded together; no page holds it.
+SPAN_SEPARATOR = "\x01"
+
 WORKBOOK_SUFFIX = r"\.xls$"
 
 
@@ -58,6 +61,7 @@ def process_page_fields(pages: DataFrame) -> DataFrame:
         F.regexp_extract_all(F.col("html"), F.lit(ACTIVE_SPAN_PATTERN), 1),
         lambda s: F.regexp_replace(s, TAG_PATTERN, ""),
     )
+    spans = F.split(html_unescape(F.array_join(spans, SPAN_SEPARATOR)), SPAN_SEPARATOR)
     titled = pages.where(has_title).select(
         "page_id", "url", html_unescape(F.regexp_replace(raw_title, TAG_PATTERN, "")).alias("title"), "html"
     )
@@ -139,7 +143,8 @@ def created_pairs(registry: DataFrame, current: DataFrame) -> DataFrame:
     stems = registry.where(F.col("path").isNotNull()).select(
         "path", F.regexp_replace("filename", WORKBOOK_SUFFIX, "").alias("stem")
     ).distinct()
-    return stems.join(tests, "stem").groupBy("path").agg(F.min("issue_key").alias("new_key"))
+    least = tests.groupBy("stem").agg(F.min("issue_key").alias("new_key"))
+    return stems.join(least, "stem").groupBy("path").agg(F.min("new_key").alias("new_key"))
 
 
 def register_issue_keys(registry: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flowcase.functions import issue as I
 from flowcase.functions.text import strip_markup
 from flowcase.functions.timestamps import iso_offset_utc, iso_or_date_utc, local_time
+from flowcase.operators.numbering import rank_within
 
 # Default custom fields a report keeps when it prunes payloads.
 DEFAULT_KEEP = ("10091", "11483", "11880", "12705", "12706", "13180", "16880")
@@ -383,11 +384,53 @@ def digest_fragment(current: DataFrame) -> DataFrame:
     )
 
 
+def _digest_header(system: str, deploy_date: str, as_of: str) -> Column:
+    day = F.to_date(F.lit(as_of))
+    return F.concat(
+        F.lit("<html><body><h1>Release "), html_escape(F.col("release")), F.lit(" of "),
+        html_escape(F.lit(system)), F.lit("</h1><p>Status of "), F.date_format(day, "dd.MM.yyyy"),
+        F.lit(" ("), F.date_format(day, "MMMM yyyy"), F.lit("), deployment on "),
+        html_escape(F.lit(deploy_date)), F.lit(": "), F.col("ticket_count").cast("string"),
+        F.lit(" tickets.</p>"),
+    )
+
+
+DIGEST_END = "</body></html>"
+
+
+def digest_parts(current: DataFrame, system: str, deploy_date: str, as_of: str, issues: int = 1000) -> DataFrame:
+    """The release announcements cut into parts: ``release, part, html``.
+
+    Part 0 opens a document, each further part holds up to ``issues`` issues in
+    heading order then key order, and the last one closes it.  So a release of
+    any size is never in one row, and its parts joined in order are the
+    document of :func:`release_digest`.
+    """
+    listed = digest_fragment(current).select(F.explode("releases").alias("release"), "rank", "issue_key", "fragment")
+    ranked = rank_within(listed, ["release"], ["rank", "issue_key"], "at")
+    place = F.floor((F.col("at") - 1) / issues).cast("int") + 1
+    fragments = F.array_sort(F.collect_list(F.struct("at", "fragment"))).getField("fragment")
+    bodies = ranked.groupBy("release", place.alias("part")).agg(F.array_join(fragments, "").alias("html"))
+    sizes = ranked.groupBy("release").agg(F.count(F.lit(1)).cast("int").alias("ticket_count"))
+    last = F.ceil(F.col("ticket_count") / issues).cast("int") + 1
+    frames = sizes.select("release", F.explode(F.array(
+        F.struct(F.lit(0).alias("part"), _digest_header(system, deploy_date, as_of).alias("html")),
+        F.struct(last.alias("part"), F.lit(DIGEST_END).alias("html")),
+    )).alias("f"))
+    return frames.select("release", "f.*").unionByName(bodies)
+
+
+def write_digests(parts: DataFrame, folder: str) -> None:
+    """Write each release's parts as text files below its own folder; read in name order they are its document."""
+    ordered = parts.repartitionByRange("release", "part").sortWithinPartitions("release", "part")
+    ordered.select("release", "html").write.option("lineSep", "\n").partitionBy("release").text(folder)
+
+
 def release_digest(current: DataFrame, system: str, deploy_date: str, as_of: str) -> DataFrame:
     """One HTML announcement per release carried by any current issue.
 
-    The document is the release's issues in heading order then key order;
-    its size grows with the release, which is the point of the report.
+    The document is the release's issues in heading order then key order.  It
+    is one value; :func:`digest_parts` has no such limit.
     """
     per_release = digest_fragment(current).select(
         "issue_key", F.explode("releases").alias("release"), "rank", "fragment"
@@ -396,13 +439,6 @@ def release_digest(current: DataFrame, system: str, deploy_date: str, as_of: str
         F.count(F.lit(1)).cast("int").alias("ticket_count"),
         F.array_sort(F.collect_list(F.struct("rank", "issue_key", "fragment"))).alias("items"),
     )
-    day = F.to_date(F.lit(as_of))
-    header = F.concat(
-        F.lit("<html><body><h1>Release "), html_escape(F.col("release")), F.lit(" of "),
-        html_escape(F.lit(system)), F.lit("</h1><p>Status of "), F.date_format(day, "dd.MM.yyyy"),
-        F.lit(" ("), F.date_format(day, "MMMM yyyy"), F.lit("), deployment on "),
-        html_escape(F.lit(deploy_date)), F.lit(": "), F.col("ticket_count").cast("string"),
-        F.lit(" tickets.</p>"),
-    )
-    html = F.concat(header, F.array_join(F.transform("items", lambda x: x.getField("fragment")), ""), F.lit("</body></html>"))
+    body = F.array_join(F.transform("items", lambda x: x.getField("fragment")), "")
+    html = F.concat(_digest_header(system, deploy_date, as_of), body, F.lit(DIGEST_END))
     return grouped.select("release", "ticket_count", html.alias("html"))

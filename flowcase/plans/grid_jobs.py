@@ -41,7 +41,8 @@ class GridModel:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return R.block_headers(self.rows, self.layout)
+        """Block headers, landed because making objects unique reads them several times."""
+        return land(R.block_headers(self.rows, self.layout), "block_headers")
 
     @cached_property
     def objects(self) -> DataFrame:
@@ -190,7 +191,7 @@ def pending_processes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sheet_table(spark: SparkSession, root: str) -> DataFrame:
-    return _sheet_table(R.cell_rows(read_table(spark, root, "sheet_cells")))
+    return _sheet_table(R.distinct_rows(read_table(spark, root, "sheet_cells")))
 
 
 def case_generation_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -23,7 +24,11 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELL_SCHEMA = "process_id string, sheet string, row_no int, cells array<string>"
+CELL_SCHEMA = "process_id string, sheet string, row_no int, cells array<string>, error string"
+
+# Rows handed to Spark at a time.
+PART_ROWS = 5_000
+
 MIN_BYTES = 100
 
 _NS = {
@@ -45,58 +50,94 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
-def decode_xlsx(content: bytes, sheet: int | str = 0) -> tuple[str, list[list[str | None]]]:
-    """One sheet of a workbook as ``(sheet name, rows)``: every row up to the last, padded to the widest."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        book = ET.fromstring(zf.read("xl/workbook.xml"))
+class Workbook:
+    """One sheet of an ``.xlsx`` file, read row by row."""
+
+    def __init__(self, content: bytes, sheet: int | str = 0):
+        self.archive = zipfile.ZipFile(io.BytesIO(content))
+        book = ET.fromstring(self.archive.read("xl/workbook.xml"))
         sheets = [(s.get("name"), s.get(f"{{{_NS['r']}}}id")) for s in book.iter(f"{{{_NS['m']}}}sheet")]
-        if isinstance(sheet, int):
-            name, rid = sheets[sheet]
-        else:
-            name, rid = next((n, r) for n, r in sheets if n == sheet)
-        rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels.iter(f"{{{_NS['p']}}}Relationship") if r.get("Id") == rid)
-        target = target.lstrip("/")
-        member = target if target.startswith("xl/") else f"xl/{target}"
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in zf.namelist():
-            sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.iter(f"{{{_NS['m']}}}si")]
-        data = ET.fromstring(zf.read(member))
-    cells: dict[int, dict[int, str | None]] = {}
-    width = 0
-    for row in data.iter(f"{{{_NS['m']}}}row"):
-        r = int(row.get("r")) - 1
-        for c in row.iter(f"{{{_NS['m']}}}c"):
-            m = _REF.match(c.get("r", ""))
-            if not m:
-                continue
-            col = _column_index(m.group(1))
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "s" and v is not None:
-                value = shared[int(v.text)]
-            elif kind == "inlineStr":
-                value = _text(c)
-            else:
-                value = v.text if v is not None else None
-            if value is not None and value != "":
-                cells.setdefault(r, {})[col] = value
-                width = max(width, col + 1)
-    last = max(cells) if cells else -1
-    rows = [[cells.get(r, {}).get(c) for c in range(width)] for r in range(last + 1)]
-    return name, rows
+        if isinstance(sheet, str):
+            sheets, sheet = [s for s in sheets if s[0] == sheet], 0
+        if sheet >= len(sheets):
+            raise ValueError("the workbook has no such sheet")
+        self.name, rid = sheets[sheet]
+        rels = ET.fromstring(self.archive.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels.iter(f"{{{_NS['p']}}}Relationship") if r.get("Id") == rid).lstrip("/")
+        self.member = target if target.startswith("xl/") else f"xl/{target}"
+        self.shared: list[str] = []
+        if "xl/sharedStrings.xml" in self.archive.namelist():
+            self.shared = [_text(si) for si in self._elements("xl/sharedStrings.xml", "si")]
+
+    def _elements(self, member: str, tag: str) -> Iterator[ET.Element]:
+        """The elements of one name, each freed once the next is asked for."""
+        with self.archive.open(member) as xml:
+            parents: list[ET.Element] = []
+            for event, element in ET.iterparse(xml, ("start", "end")):
+                if event == "start":
+                    parents.append(element)
+                    continue
+                parents.pop()
+                if element.tag == f"{{{_NS['m']}}}{tag}":
+                    yield element
+                    parents[-1].remove(element)
+
+    def _value(self, cell: ET.Element) -> str | None:
+        kind, v = cell.get("t"), cell.find("m:v", _NS)
+        if kind == "inlineStr":
+            return _text(cell) or None
+        if v is None:
+            return None
+        return (self.shared[int(v.text)] if kind == "s" else v.text) or None
+
+    def filled_rows(self) -> Iterator[tuple[int, dict[int, str]]]:
+        """The number and the filled cells, by column, of each row that has any."""
+        for row in self._elements(self.member, "row"):
+            cells = {}
+            for cell in row.iter(f"{{{_NS['m']}}}c"):
+                place, value = _REF.match(cell.get("r", "")), self._value(cell)
+                if place and value is not None:
+                    cells[_column_index(place.group(1))] = value
+            if cells:
+                yield int(row.get("r")) - 1, cells
+
+    def rows(self) -> Iterator[list[str | None]]:
+        """Every row up to the last filled one, padded to the widest.
+
+        The sheet is read twice, first for its width; a damaged one fails
+        before its first row is returned.
+        """
+        width = max((max(cells) + 1 for _, cells in self.filled_rows()), default=0)
+        at = 0
+        for number, cells in self.filled_rows():
+            yield from ([None] * width for _ in range(at, number))
+            yield [cells.get(c) for c in range(width)]
+            at = number + 1
+
+
+def decode_xlsx(content: bytes, sheet: int | str = 0) -> tuple[str, list[list[str | None]]]:
+    """One sheet of a workbook as ``(sheet name, rows)``."""
+    book = Workbook(content, sheet)
+    return book.name, list(book.rows())
+
+
+def _cells_of(path: str, content: bytes, sheet: int | str) -> Iterator[tuple]:
+    pid = re.sub(r"^file:(//)?", "", path)
+    try:
+        book = Workbook(content, sheet)
+        for at, row in enumerate(book.rows()):
+            yield pid, book.name, at, row, None
+    except Exception as error:  # whatever is wrong with one file must not end the scan of the others
+        yield pid, None, None, None, f"{type(error).__name__}: {error}"
 
 
 def _decoder(sheet: int | str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                name, rows = decode_xlsx(bytes(content), sheet)
-                pid = re.sub(r"^file:(//)?", "", path)
-                out.extend((pid, name, i, row) for i, row in enumerate(rows))
-            yield pd.DataFrame(out, columns=["process_id", "sheet", "row_no", "cells"])
+                rows = _cells_of(path, bytes(content), sheet)
+                while part := list(islice(rows, PART_ROWS)):
+                    yield pd.DataFrame(part, columns=["process_id", "sheet", "row_no", "cells", "error"]).astype({"row_no": "Int32"})
 
     return run
 
@@ -104,9 +145,10 @@ def _decoder(sheet: int | str):
 def workbook_cells(
     spark: SparkSession, path: str, sheet: int | str = 0, min_bytes: int = MIN_BYTES, pattern: str = "*.xlsx"
 ) -> DataFrame:
-    """Every workbook under ``path`` (recursively) as ``(process_id, sheet, row_no, cells)``.
+    """Every workbook under ``path`` (recursively) as ``(process_id, sheet, row_no, cells, error)``.
 
-    Files smaller than ``min_bytes`` are skipped; ``sheet`` is a position or a name.
+    A file that can't be read gives one row with nothing but its path and the
+    ``error``, which is null elsewhere.  Files smaller than ``min_bytes`` are skipped; ``sheet`` is a position or a name.
     """
     files = (
         spark.read.format("binaryFile")

@@ -11,6 +11,7 @@ from flowcase.functions.text import file_stem, strip_markup, title_filename, tre
 from flowcase.functions.timestamps import iso_or_date_utc, iso_offset_utc, local_time
 from flowcase.operators import issue_metrics as M
 from flowcase.operators import reports as R
+from flowcase.operators.registry import process_page_fields
 from flowcase.sources.issues import current_issues, current_members, quarantine
 
 FETCH = "fetch_id long, issue_key string, page_start int, fetched_at timestamp, fields string"
@@ -231,3 +232,23 @@ def test_only_whole_objects_are_pruned(spark):
         ("A-4", "[1]", T0), ("A-5", "", T0),
     ])
     assert [tuple(r)[1:] for r in R.prune_custom_fields(f).collect()] == [("A-1", ["customfield_10091", "summary"], ["customfield_5"])]
+
+
+def test_digest_parts_of_bounded_size_make_the_same_document(spark, sf0001, tmp_path):
+    current = current_members(spark.read.parquet(f"{sf0001}/issue_fetches.parquet"))
+    given = ("Sys", "2025-01-31", "2025-02-03")
+    parts = R.digest_parts(current, *given, issues=3)
+    assert max(r.html.count('class="issue"') for r in parts.collect()) == 3
+    whole = {r.release: r.html for r in R.release_digest(current, *given).collect()}
+    R.write_digests(parts, str(tmp_path / "digests"))
+    written = {
+        folder.name.removeprefix("release="): "".join(f.read_text().replace("</div>\n", "</div>") for f in sorted(folder.glob("part-*")))
+        for folder in (tmp_path / "digests").glob("release=*")
+    }
+    assert len(whole) > 2 and {r: t.replace("\n", "") for r, t in written.items()} == {r: t.replace("\n", "") for r, t in whole.items()}
+
+
+def test_entities_in_titles_and_breadcrumbs_are_decoded(spark):
+    page = '<h1 class="pageTitle">Q &amp; A</h1><span class="active">1.1 Root</span><span class="x active">A. R&amp;D <b>&#38;</b> more</span>'
+    pages = spark.createDataFrame([(1, "u", page), (2, "v", "<p>no title</p>")], "page_id long, url string, html string")
+    assert [tuple(r) for r in process_page_fields(pages).collect()] == [(1, "u", "Q & A", "Q  A.xls", "A. R&D & more")]

@@ -81,7 +81,15 @@ def test_workbook_scan_skips_small_files(spark):
         fh.write(tiny_xlsx(ROWS))
     with open(os.path.join(folder, "tiny.xlsx"), "wb") as fh:
         fh.write(b"PK")
-    got = workbook_cells(spark, folder, sheet="Sheet1").orderBy("row_no").collect()
+    whole = tiny_xlsx(ROWS)
+    for name, content in (("cut.xlsx", whole[: len(whole) // 2]), ("text.xlsx", b"no workbook " * 20), ("other.xlsx", tiny_xlsx(ROWS, sheet="Else"))):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    cells = workbook_cells(spark, folder, sheet="Sheet1")
+    broken = cells.where("error is not null").collect()
+    assert sorted(os.path.basename(r.process_id) for r in broken) == ["cut.xlsx", "other.xlsx", "text.xlsx"]
+    assert all(r.row_no is None and r.cells is None for r in broken)
+    got = cells.where("error is null").orderBy("row_no").collect()
     assert [r.row_no for r in got] == [0, 1, 2, 3]
     assert got[0].process_id.endswith("/a.xlsx") and got[2].cells == ["Group", "G <1>", "x & y"]
 

@@ -6,9 +6,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowcase.operators import issue_links as L
 from flowcase.operators import issue_metrics as M
 from flowcase.operators import reports as R
-from flowcase.operators.issue_links import requirement_coverage as requirement_tests
 from flowcase.plans.landing import current, current_with_members, quarantined
 from flowcase.session import run_dir
 from flowcase.sinks.reports import read_report, report_sink
@@ -133,7 +133,12 @@ def backlog_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def requirement_coverage(spark: SparkSession, root: str, types=("Requirement", "Story")) -> DataFrame:
     """Requirements with their tests by outcome and open bugs, to find untested and failing ones."""
-    return requirement_tests(current_with_members(spark, root), types)
+    return L.requirement_coverage(current_with_members(spark, root), types)
+
+
+def release_blockers(spark: SparkSession, root: str) -> DataFrame:
+    """Open issues that hold up each release, and which of them can be worked on now."""
+    return L.release_blockers(current_with_members(spark, root))
 
 
 def search_gaps(spark: SparkSession, root: str) -> DataFrame:

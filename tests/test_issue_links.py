@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from flowcase.operators.issue_links import requirement_coverage
+from flowcase.operators.issue_links import release_blockers, requirement_coverage
 from flowcase.operators.issue_metrics import backlog_trend
 from flowcase.sources.issues import current_members
 from flowcase.sources.tracker import search_gaps
@@ -61,3 +61,18 @@ def test_search_gaps(spark):
     ]
     got = {tuple(r) for r in search_gaps(spark.createDataFrame(rows, "page_id long, search_id long, fetched_at timestamp, body string")).collect()}
     assert got == {(1, 2, 3, 2, 12), (1, 7, 11, 5, 12), (4, 0, None, None, None)}
+
+
+def test_release_blockers_follow_open_chains_and_end_in_cycles(spark):
+    def blocked(status="Open", by=(), blocks=(), release=None, kind="Blocks"):
+        links = [{"type": {"name": kind}, "inwardIssue": {"key": k}} for k in by]
+        links += [{"type": {"name": kind}, "outwardIssue": {"key": k}} for k in blocks]
+        return {"summary": "s", "status": {"name": status}, "issuelinks": links, "fixVersions": [{"name": release}]}
+
+    current = issues(spark, {
+        "A": blocked(by=["B", "D"], release="R1"), "B": blocked(by=["C"], blocks=["A"]), "C": blocked(),
+        "D": blocked("Done", by=["E"]), "E": blocked(), "F": blocked(blocks=["A"], kind="Relates"),
+        "X": blocked(by=["Y"], release="R2"), "Y": blocked(by=["X", "GONE"]), "Z": blocked("Done", by=["C"], release="R3"),
+    })
+    got = {(r.release, r.issue_key, r.distance, r.startable) for r in release_blockers(current).collect()}
+    assert got == {("R1", "B", 1, False), ("R1", "C", 2, True), ("R2", "Y", 1, False), ("R2", "X", 2, False)}

@@ -115,7 +115,7 @@ def generate_test_cases(spark: SparkSession, root: str) -> DataFrame:
     returned outbox holds one idempotent creation request per new case.  Runs
     that build on each other are made by :class:`flowcase.plans.case_runs.CaseRuns`.
     """
-    model = casecase_model(spark, root)
+    model = case_model(spark, root)
     out = run_dir(spark, "generation")
     import_csv_sink(model.rows, f"{out}/import.csv")
     store = f"{out}/payload_store"

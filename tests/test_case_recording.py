@@ -40,7 +40,7 @@ def store() -> str:
 def test_next_run_offers_only_failed_cases(spark, sf0001):
     runs = CaseRuns(spark, sf0001, store())
     offer = runs.next_offer()
-    assert ids(offer.header) == ids(case_jobs.case_ids(spark, sf0001))
+    assert ids(offer.header) == ids(case_jobs.case_ids(spark, sf0001)) == ids(case_jobs.generate_test_cases(spark, sf0001))
     receipts = failing(offer.requests, 1)
     outcome = runs.record(offer, receipts.union(receipts)).collect()
     assert len(outcome) == offer.header.count() > 0

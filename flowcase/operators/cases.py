@@ -191,6 +191,7 @@ def case_header(
             F.col("stem").alias("summary"),
             "description",
             "account",
+            F.col("account").alias("responsible"),
             "location",
             "applications",
             "applications_text",
@@ -198,7 +199,7 @@ def case_header(
     )
 
 
-def import_rows(steps: DataFrame, header: DataFrame) -> DataFrame:
+def import_rows(steps: DataFrame, header: DataFrame, status: str = DRAFT) -> DataFrame:
     """One import row per step; the case's header values only on its first step.
 
     ``labels`` is the case's application list with spaces removed, kept as
@@ -215,12 +216,12 @@ def import_rows(steps: DataFrame, header: DataFrame) -> DataFrame:
         "tcid",
         "step_no",
         "process_id",
-        on_first(F.lit(DRAFT)).alias("status"),
+        on_first(F.lit(status)).alias("status"),
         on_first(F.col("account")).alias("assignee"),
         on_first(F.col("account")).alias("reporter"),
         on_first(F.col("summary")).alias("summary"),
         on_first(F.col("description")).alias("description"),
-        on_first(F.col("account")).alias("responsible"),
+        on_first(F.col("responsible")).alias("responsible"),
         on_first(F.col("applications_text")).alias("applications"),
         on_first(F.lit(DEFAULT_PRIORITY)).alias("priority"),
         F.col("step").alias("test_step"),
@@ -245,7 +246,7 @@ def case_payloads(steps: DataFrame, header: DataFrame, project: str = DEFAULT_PR
         F.struct(F.lit(DEFAULT_PRIORITY).alias("name")).alias("priority"),
         F.col("location").alias("customfield_17291"),
         F.col("description").alias("description"),
-        person.alias("customfield_15380"),
+        F.struct(F.col("responsible").alias("name")).alias("customfield_15380"),
         F.struct(F.lit(TEST_TYPE).alias("name")).alias("issuetype"),
         F.struct(step_list.alias("steps")).alias("customfield_17284"),
         F.array(F.col("applications_text")).alias("customfield_16181"),

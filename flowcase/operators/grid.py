@@ -59,7 +59,8 @@ class SheetLayout:
 
     ``name_offset`` and ``type_offset`` count rows above the marker; a role
     row is one whose ``role_type_col`` equals ``Role``, naming the role in
-    ``role_name_col``.
+    ``role_name_col``.  A role's owner stands below the row that introduces
+    the role, which has its type and name in the ``intro_`` columns.
     """
 
     name_offset: int = NAME_OFFSET
@@ -67,6 +68,8 @@ class SheetLayout:
     id_offset: int = ID_OFFSET
     role_type_col: str = "c2"
     role_name_col: str = "c1"
+    intro_type_col: str = "c2"
+    intro_name_col: str = "c1"
 
 
 CURRENT_LAYOUT = SheetLayout()
@@ -221,8 +224,8 @@ def role_owners(rows: DataFrame, layout: SheetLayout = CURRENT_LAYOUT) -> DataFr
     ``remarks`` counts owner rows up to each row, so the owner row after the
     last mention is the owner row with the next ordinal: an equi-join.
     """
-    mentions = rows.where((F.col(layout.role_type_col) == ROLE_TYPE) & F.col(layout.role_name_col).isNotNull())
-    last = mentions.groupBy("process_id", F.col(layout.role_name_col).alias("role")).agg(
+    mentions = rows.where((F.col(layout.intro_type_col) == ROLE_TYPE) & F.col(layout.intro_name_col).isNotNull())
+    last = mentions.groupBy("process_id", F.col(layout.intro_name_col).alias("role")).agg(
         F.max_by("remarks", "row_no").alias("seen")
     )
     owners = rows.where(F.col("c0") == OWNER_ATTR).select(

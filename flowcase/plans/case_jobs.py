@@ -108,14 +108,8 @@ def import_csv(spark: SparkSession, root: str) -> DataFrame:
     return read_import_csv(spark, path)
 
 
-def generate_test_cases(spark: SparkSession, root: str) -> DataFrame:
-    """The full generation run: import file, stored payloads and the creation outbox.
-
-    The import file and the payloads are written into the run folder; the
-    returned outbox holds one idempotent creation request per new case.  Runs
-    that build on each other are made by :class:`flowcase.plans.case_runs.CaseRuns`.
-    """
-    model = case_model(spark, root)
+def write_run(spark: SparkSession, model: CaseModel) -> DataFrame:
+    """Write a run's import file, payloads and creation outbox into a new run folder; returns the outbox."""
     out = run_dir(spark, "generation")
     import_csv_sink(model.rows, f"{out}/import.csv")
     store = f"{out}/payload_store"
@@ -124,3 +118,12 @@ def generate_test_cases(spark: SparkSession, root: str) -> DataFrame:
     outbox = creation_requests(model.payloads)
     outbox.write.parquet(f"{out}/outbox")
     return spark.read.parquet(f"{out}/outbox")
+
+
+def generate_test_cases(spark: SparkSession, root: str) -> DataFrame:
+    """The full generation run: import file, stored payloads and the creation outbox.
+
+    The outbox holds one idempotent creation request per new case.  Runs that
+    build on each other are made by :class:`flowcase.plans.case_runs.CaseRuns`.
+    """
+    return write_run(spark, case_model(spark, root))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flowcase.llm.blocks import BLOCK_ROWS, deal_blocks, whole_keys
 from flowcase.llm.components import connected_components
-from flowcase.llm.text_batches import attach, map_texts, utf8
+from flowcase.llm.text_batches import join_counted, map_texts, utf8
 from flowcase.session import land
 
 SHINGLE_WORDS = 4
@@ -116,7 +116,7 @@ def near_duplicate_groups(
         return [columns[0], [_signed(fingerprint(t, shingle_words)) for t in columns[1]]]
 
     rows = land(map_texts(docs.select("doc_id", utf8()), prints, "doc_id long, fingerprint long"), "fingerprints")
-    nodes = land(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
+    nodes = land(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies")), "fingerprints")
     variants = nodes.where(F.col("node").isNotNull()).select(
         "fingerprint", "node",
         F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in variant_masks(max_bits)])).alias(
@@ -127,7 +127,7 @@ def near_duplicate_groups(
     dealt = deal_blocks(variants, ["variant", "key"], ["fingerprint"], block_rows)
     links = dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(lambda b: close_pairs(b, max_bits), "a long, b long")
     groups = connected_components(links)
-    named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return attach(rows, named, ["fingerprint"], F.col("doc_id")).select(
+    named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"), "copies")
+    return join_counted(rows, named, ["fingerprint"], "copies").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -4,8 +4,9 @@ A passage of ``length`` bytes is found through its anchor: the least hash of
 its ``GRAM``-byte strings.  Equal passages have equal anchors, so a text is cut
 into runs of passages that share an anchor, and only runs with an equal anchor
 need a comparison.  Equal runs are settled by their hashes.  Different runs
-around one anchor are put into suffix order by their first ``length`` bytes,
-where equal passages share a place.
+around one anchor are put into suffix order.  There the previous and the next
+smaller position give the longest previous factor of each passage; one of
+``length`` bytes makes it a later copy.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcase.llm.blocks import BLOCK_ROWS, deal_blocks, whole_keys
-from flowcase.llm.text_batches import utf8
+from flowcase.llm.text_batches import join_counted, utf8
 from flowcase.session import land
 
 LENGTH = 200
@@ -77,35 +78,78 @@ def _bytes_of(batch: pa.RecordBatch, column: str) -> Iterator[np.ndarray]:
         yield np.frombuffer(value.as_buffer(), np.uint8)
 
 
-def suffix_classes(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """For each start, the place of its first ``length`` bytes in suffix order; equal bytes share a place.
+class SuffixOrder:
+    """The suffixes that begin at ``starts``, ordered by their first ``length`` bytes; equal bytes share a place.
 
-    Places by twice as many bytes are the places of pairs, as in prefix doubling.
+    Places by twice as many bytes are the places of pairs, as in prefix
+    doubling.  All of them are kept to measure common prefixes.
     """
-    padded = np.concatenate([text, np.zeros(length + 8, np.uint8)])
-    size = min(8, length)
-    words = np.zeros(len(text) + length, np.uint64)
-    for i in range(size):
-        words = (words << np.uint64(8)) | padded[i : i + len(words)]
-    place = np.unique(words, return_inverse=True)[1]
-    while size < length:
-        step = min(size, length - size)
-        if size + step == length:
-            pairs = place[starts] * len(words) + place[starts + step]
-            return np.unique(pairs, return_inverse=True)[1]
-        ahead = np.concatenate([place[step:], np.zeros(step, place.dtype)])
-        place, size = np.unique(place * len(words) + ahead, return_inverse=True)[1], size + step
-    return place[starts]
+
+    def __init__(self, text: np.ndarray, starts: np.ndarray, length: int):
+        self.starts, self.length, self.size = starts, length, min(8, length)
+        padded = np.concatenate([text, np.zeros(length + 8, np.uint8)])
+        self.words = np.zeros(len(text) + length, np.uint64)
+        for i in range(self.size):
+            self.words = (self.words << np.uint64(8)) | padded[i : i + len(self.words)]
+        place, size = np.unique(self.words, return_inverse=True)[1], self.size
+        self.levels = [(size, place)]
+        while 2 * size < length:
+            ahead = np.concatenate([place[size:], np.zeros(size, place.dtype)])
+            place, size = np.unique(place * len(place) + ahead, return_inverse=True)[1], 2 * size
+            self.levels.append((size, place))
+        self.place = np.unique(place[starts] * len(place) + place[starts + length - size], return_inverse=True)[1]
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Length of the common prefix of the suffixes ``a`` and ``b``, at most ``length``."""
+        a, b = self.starts[a], self.starts[b]
+        same = np.zeros(len(a), np.int64)
+        for size, place in reversed(self.levels):
+            same += size * (place[a + same] == place[b + same])
+        differ = self.words[a + same] ^ self.words[b + same]
+        for k in range(self.size):
+            same += differ >> np.uint64(8 * k) == 0
+        return np.minimum(same, self.length)
+
+
+def smaller_before(values: np.ndarray) -> np.ndarray:
+    """For each value, the index of the nearest smaller one before it, or -1."""
+    near = np.arange(-1, len(values) - 1)
+    open_ = np.flatnonzero((near >= 0) & (values[near] > values))
+    while len(open_):
+        near[open_] = near[near[open_]]  # all between a value and its nearest smaller one are larger
+        open_ = open_[(near[open_] >= 0) & (values[near[open_]] > values[open_])]
+    return near
+
+
+def previous_factors(order: SuffixOrder, group: np.ndarray) -> np.ndarray:
+    """For each start, the longest prefix that also begins at an earlier start of its group, up to the order's length.
+
+    The longest earlier match stands at the previous or the next smaller
+    position in suffix order.  Of starts that share a place, all but the first
+    match in full, so only the first ones are looked up.  ``group`` ascends.
+    """
+    _, first, number = np.unique(group * (len(order.place) + 1) + order.place, return_index=True, return_inverse=True)
+    longest = np.zeros(len(first), np.int64)
+    before = smaller_before(first)
+    after = len(first) - 1 - smaller_before(first[::-1])[::-1]
+    for near in (before, after):
+        at = np.flatnonzero((near >= 0) & (near < len(first)))
+        at = at[group[first[at]] == group[first[near[at]]]]
+        longest[at] = np.maximum(longest[at], order.common(first[at], first[near[at]]))
+    return np.where(first[number] == np.arange(len(number)), longest[number], order.length)
 
 
 def matched_passages(text: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int, keep_first: bool) -> np.ndarray:
-    """The starts with a match of ``length`` bytes at another start of their group, or with ``keep_first`` at an earlier one."""
-    place = suffix_classes(text, starts, length)
-    some = np.flatnonzero(np.bincount(place)[place] > 1)
-    _, first, place, count = np.unique(
-        place[some] * (group.max(initial=0) + 1) + group[some], return_index=True, return_inverse=True, return_counts=True
-    )
-    return some[first[place] < np.arange(len(some))] if keep_first else some[count[place] > 1]
+    """The starts with a match of ``length`` bytes at an earlier start of their group, or without ``keep_first`` at any other.
+
+    A start that is matched by a later one only is the first of its place.
+    """
+    order = SuffixOrder(text, starts, length)
+    earlier = previous_factors(order, group) == length
+    if keep_first:
+        return np.flatnonzero(earlier)
+    key = group * (len(order.place) + 1) + order.place
+    return np.flatnonzero(earlier | np.isin(key, key[earlier]))
 
 
 def _compare(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
@@ -159,13 +203,13 @@ def repeated_spans(
     """Byte spans of repeated passages, not yet merged: ``doc_id, low, high``."""
     runs = land(passage_runs(docs, length), "runs")
     anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n"), (F.min("content") != F.max("content")).alias("mixed"))
-    found = land(runs.join(anchors.where("_n > 1").drop("_n"), "anchor"), "runs")
+    found = land(join_counted(runs, anchors.where("_n > 1"), ["anchor"], "_n"), "runs")
 
     place = F.struct("doc_id", "start", "n")
     contents = found.groupBy("anchor", "content", "mixed").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"))
     contents = land(contents, "contents")
-    copied = contents.where("copies > 1").select("anchor", "content", "first")
-    copies = found.join(copied, ["anchor", "content"])
+    copied = contents.where("copies > 1").select("anchor", "content", "first", "copies")
+    copies = join_counted(found, copied, ["anchor", "content"], "copies")
     if keep_first:
         copies = copies.where(place != F.col("first"))
     copies = copies.select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("n") + length - 1).alias("high"))

@@ -23,6 +23,9 @@ BROADCAST_IDS = 1_000_000
 
 SALTS = 64
 
+# A key with over one in so many rows is joined without moving its rows; there are never more such keys than this.
+LARGE_KEYS = 10_000
+
 
 def map_texts(docs: DataFrame, work: Callable[[list[list]], list[list]], schema: str) -> DataFrame:
     """Apply ``work`` to the columns of ``docs``, slice by slice; it returns the columns of ``schema``."""
@@ -67,6 +70,21 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: Column)
     return rows.join(salted, cond & (F.col("_salt_l") == F.col("_salt_r")), "left").drop(*drop, "_salt_l", "_salt_r")
 
 
+def join_counted(rows: DataFrame, lookup: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Join landed rows with a table of one row per key, whose column ``count`` says how many rows the key has.
+
+    Keys with more than one in ``LARGE_KEYS`` rows are sent to every executor,
+    so a key that holds much of the table is no single task's work.  All
+    others meet in a plain join, and neither side is copied.
+    """
+    lookup = land(lookup, "lookup")
+    total = lookup.agg(F.sum(count)).first()[0] or 0
+    large = F.col(count) > total / LARGE_KEYS
+    sent = F.broadcast(lookup.where(large).drop(count))
+    rest = rows.join(F.broadcast(lookup.where(large).select(*keys)), keys, "left_anti")
+    return rows.join(sent, keys).unionByName(rest.join(lookup.where(~large).drop(count), keys))
+
+
 def without_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """Drop the rows with the given ids; texts stay where they are if the landed ids are few enough to send around."""
     ids = land(ids.distinct(), "dropped_ids")

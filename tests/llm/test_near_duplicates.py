@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
+from flowcase.llm import text_batches
 from flowcase.llm.near_duplicates import fingerprint, near_duplicate_groups, variant_masks
 from tests.llm.texts import documents, prose, with_clashing
 
@@ -60,3 +62,11 @@ def test_empty_and_repeated(spark):
     docs = documents(spark, ["a b c d e"])
     assert near_duplicate_groups(docs.limit(0)).count() == 0
     assert [r.component_id for r in near_duplicate_groups(docs.union(docs)).collect()] == [0, 0]
+
+
+def test_large_keys_are_joined_like_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(text_batches, "LARGE_KEYS", 4)
+    rows = spark.createDataFrame([(i, 7 if i < 60 else i) for i in range(100)], "doc_id int, key int")
+    lookup = rows.groupBy("key").count().withColumn("twice", F.col("key") * 2)
+    got = text_batches.join_counted(rows, lookup.where("key <> 99"), ["key"], "count").collect()
+    assert sorted((r.doc_id, r.twice) for r in got) == [(i, 14 if i < 60 else 2 * i) for i in range(99)]

@@ -4,7 +4,9 @@ import hashlib
 import random
 from collections import defaultdict
 
-from flowcase.llm.repeated_passages import remove_repeats
+import numpy as np
+
+from flowcase.llm.repeated_passages import SuffixOrder, previous_factors, remove_repeats
 from tests.llm.texts import documents, prose, with_clashing
 
 
@@ -49,3 +51,19 @@ def test_empty_table_and_repeated_rows(spark):
     docs = documents(spark, [prose(random.Random(1), 60)])
     assert remove_repeats(docs.limit(0)).count() == 0
     assert [r.kept for r in remove_repeats(docs.union(docs)).collect()] == [b"", b""]
+
+
+def test_previous_factors_match_brute_force():
+    rng = np.random.default_rng(6)
+    for length in (5, 8, 16, 21, 40):
+        text = rng.integers(97, 99, 160 + length).astype(np.uint8)
+        text[60:110] = text[10:60]
+        group = np.repeat([0, 1, 2], [70, 1, 89])
+        starts = np.arange(len(group))
+        raw = text.tobytes()
+
+        def common(a: int, b: int, raw=raw, length=length) -> int:
+            return next((k for k in range(length) if raw[a + k] != raw[b + k]), length)
+
+        expected = [max((common(i, j) for j in range(i) if group[j] == group[i]), default=0) for i in starts]
+        assert previous_factors(SuffixOrder(text, starts, length), group).tolist() == expected

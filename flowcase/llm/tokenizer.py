@@ -165,6 +165,12 @@ def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     )
 
 
+def with_token_counts(rows: DataFrame, schema: str, ranks_path: str | None = None) -> DataFrame:
+    """Replace the last column, a text, by its number of tokens; ``schema`` names the result's columns."""
+    tokenizer = _worker_tokenizer(rows.sparkSession, ranks_path)
+    return map_texts(rows, lambda columns: [*columns[:-1], [len(tokenizer().encode(t)) for t in columns[-1]]], schema)
+
+
 def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Every document as tokens: ``doc_id, lang, source, n_tokens, token_ids, round_trip``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcase.buckets import read_buckets, write_buckets
-from flowcase.functions.issue import MEMBERS, is_json_object, parse_members
+from flowcase.functions.issue import MEMBERS, is_json_object, with_members
 from flowcase.session import land
 from flowcase.sources.issues import INVALID_JSON
 from flowcase.versions import Change, Version, VersionedTables
@@ -75,7 +75,7 @@ class IssueStore(VersionedTables):
         )
         newest = land(newest, "newest_fetches")
         winners = rows.join(newest, ["issue_key", "source"]).repartition(self.buckets, "issue_key")
-        issues = winners.withColumn(MEMBERS, parse_members("fields")).select(COLUMNS)
+        issues = with_members(winners).select(COLUMNS)
         if stored is not None:
             kept = stored.drop("n_fetches", "first_fetched_at").join(newest, ["issue_key", "source"])
             issues = issues.unionByName(kept.select(COLUMNS)).repartition(self.buckets, "issue_key")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcase.functions.issue import MEMBERS, is_json_object, parse_members
+from flowcase.functions.issue import is_json_object, with_members
 
 INVALID_JSON = "invalid_json"
 
@@ -53,11 +53,6 @@ def current_issues(fetches: DataFrame) -> DataFrame:
     )
 
 
-def with_members(issues: DataFrame) -> DataFrame:
-    """Add the parsed top-level members used by the issue expressions."""
-    return issues.withColumn(MEMBERS, parse_members("fields"))
-
-
 def current_members(fetches: DataFrame) -> DataFrame:
     """Current issues with their members: the common start of every report."""
     return with_members(current_issues(fetches).select("issue_key", "fetch_id", "fetched_at", "fields"))

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from flowcase.functions.issue import with_members
 from flowcase.operators import reports as R
 from flowcase.sources.issue_store import ISSUES, IssueStore
 from flowcase.sources.issues import current_issues, quarantine
@@ -55,6 +56,19 @@ def test_a_replaced_file_starts_anew(spark, folder):
     assert rows(store.read(ISSUES, store.update(folder)), ["issue_key", "fetch_id", "n_fetches"]) == [("A-2", 2, 3)]
 
 
+def test_a_payload_is_parsed_once_for_all_its_members(spark):
+    issue = spark.createDataFrame([('{"summary": "A", "issuetype": {"name": "Test"}}',)], "fields string")
+    parsed = with_members(issue)
+    assert parsed.select("members.summary", "members.type_name", "members.status").first() == ("A", "Test", None)
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    assert plan.count("from_json") == 2  # the payload and the issue type
+
+
 @pytest.mark.parametrize("report", [R.execution_report, R.deployment_log])
 def test_linked_issues_are_looked_up_without_moving_the_issue_table(spark, sf0001, folder, report):
     store = IssueStore(spark, folder + "-store")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flowcase.functions import issue as I
 from flowcase.operators.cases import case_applications, first_registry_row, process_location
 from flowcase.operators.reconcile import PAYLOAD_FIELDS
+from flowcase.session import shuffled
 from flowcase.sinks.requests import issue_resource
 
 MERGED_FIELDS = ("summary", "location", "applications", "steps")
@@ -27,7 +28,7 @@ def created_cases(registry: DataFrame, stored: DataFrame) -> DataFrame:
 def model_steps(steps: DataFrame) -> DataFrame:
     """The step texts of each process in walk order."""
     listed = F.array_sort(F.collect_list(F.struct("step_no", "step")))
-    return steps.where("step is not null").groupBy("process_id").agg(listed.getField("step").alias("model_steps"))
+    return shuffled(steps).where("step is not null").groupBy("process_id").agg(listed.getField("step").alias("model_steps"))
 
 
 def outdated_cases(registry: DataFrame, stored: DataFrame, steps: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def merge_case_changes(registry: DataFrame, stored: DataFrame, steps: DataFrame,
     model = (
         model_steps(steps)
         .join(case_applications(steps).select("process_id", "applications_text"), "process_id")
-        .join(places, "process_id")
+        .join(shuffled(places), "process_id")
         .select(
             "process_id", F.col("stem").alias("summary"), "location", F.col("applications_text").alias("applications"),
             F.array_join("model_steps", "\n").alias("steps"),
@@ -85,8 +86,8 @@ def merge_case_changes(registry: DataFrame, stored: DataFrame, steps: DataFrame,
     )
     joined = (
         cases.select("process_id", "issue_key", was.alias("was"))
-        .join(live.select("issue_key", F.struct(*MERGED_FIELDS).alias("live")), "issue_key")
-        .join(model.select("process_id", F.struct(*MERGED_FIELDS).alias("now")), "process_id")
+        .join(shuffled(live).select("issue_key", F.struct(*MERGED_FIELDS).alias("live")), "issue_key")
+        .join(shuffled(model).select("process_id", F.struct(*MERGED_FIELDS).alias("now")), "process_id")
     )
 
     def entry(name: str) -> Column:

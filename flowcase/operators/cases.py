@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flowcase.functions.text import file_name, file_stem
 from flowcase.operators.numbering import number_rows
 from flowcase.operators.ordered import running_counts
+from flowcase.session import shuffled
 
 OWNER_ATTR = "Process Owner"
 DEFAULT_ACCOUNT = "u100000"
@@ -108,7 +109,7 @@ def owner_mapping_gaps(rows: DataFrame, accounts: DataFrame, owner_attr: str = O
 def first_registry_row(registry: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """Per value of ``key``: the listed columns of the row with the least ``seq``."""
     return (
-        registry.where(F.col(key).isNotNull())
+        shuffled(registry).where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.min_by(F.struct(*cols), F.col("seq")).alias("r"))
         .select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
@@ -153,10 +154,10 @@ def creation_outcomes(cases: DataFrame, created: DataFrame, registry: DataFrame,
     ``payload_added`` holds for the first case of a description that the store
     lacks; ``retry`` for cases without a key, which the next run offers again.
     """
-    rows = registry.where(F.col("path").isNotNull()).groupBy(F.col("path").alias("process_id")).agg(F.min("seq").alias("first_seq"))
-    firsts = cases.groupBy("description").agg(F.min("tcid").alias("first_tcid"))
+    rows = shuffled(registry).where(F.col("path").isNotNull()).groupBy(F.col("path").alias("process_id")).agg(F.min("seq").alias("first_seq"))
+    firsts = shuffled(cases).groupBy("description").agg(F.min("tcid").alias("first_tcid"))
     new = firsts.join(stored.select("description").distinct(), "description", "left_anti")
-    joined = cases.join(created, "process_id", "left").join(rows, "process_id", "left").join(new, "description", "left")
+    joined = cases.join(shuffled(created), "process_id", "left").join(rows, "process_id", "left").join(shuffled(new), "description", "left")
     ok = F.col("issue_key").isNotNull()
     labels = F.array_sort(F.array_distinct(F.transform("applications", lambda a: F.replace(a, F.lit(" "), F.lit("")))))
     return joined.select(
@@ -168,7 +169,7 @@ def creation_outcomes(cases: DataFrame, created: DataFrame, registry: DataFrame,
 
 def case_ids(pending: DataFrame, steps: DataFrame) -> DataFrame:
     """Number pending processes that have steps 1..n in process id order, without gaps."""
-    cases = pending.select("process_id").join(steps.select("process_id").distinct(), "process_id", "left_semi")
+    cases = pending.select("process_id").join(shuffled(steps).select("process_id").distinct(), "process_id", "left_semi")
     return number_rows(cases, "process_id", "tcid")
 
 
@@ -181,10 +182,10 @@ def case_header(
 ) -> DataFrame:
     """Per case: the header values that go on its first import row and into its payload."""
     return (
-        cases.join(owners.select("process_id", "account"), "process_id", "left")
-        .join(locations, "process_id", "left")
-        .join(urls, "process_id", "left")
-        .join(applications.select("process_id", "applications", "applications_text"), "process_id", "left")
+        cases.join(shuffled(owners).select("process_id", "account"), "process_id", "left")
+        .join(shuffled(locations), "process_id", "left")
+        .join(shuffled(urls), "process_id", "left")
+        .join(shuffled(applications).select("process_id", "applications", "applications_text"), "process_id", "left")
         .select(
             "process_id",
             "tcid",
@@ -206,7 +207,7 @@ def import_rows(steps: DataFrame, header: DataFrame, status: str = DRAFT) -> Dat
     an array until a sink lays it out as ``Label1..N``.
     """
     first = F.col("step_no") == 1
-    joined = steps.join(header, "process_id")
+    joined = steps.join(shuffled(header), "process_id")
 
     def on_first(c):
         return F.when(first, c)
@@ -251,7 +252,7 @@ def case_payloads(steps: DataFrame, header: DataFrame, project: str = DEFAULT_PR
         F.struct(step_list.alias("steps")).alias("customfield_17284"),
         F.array(F.col("applications_text")).alias("customfield_16181"),
     )
-    return header.join(ordered, "process_id").select(
+    return header.join(shuffled(ordered), "process_id").select(
         "process_id",
         "tcid",
         "description",

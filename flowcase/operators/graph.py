@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcase.operators.grid import relation_column
+from flowcase.session import shuffled
 
 # Relation kinds whose targets follow an object, and those that precede it,
 # in the order their lists are concatenated.
@@ -128,7 +129,7 @@ def rewire_rules(objects: DataFrame) -> DataFrame:
     ).distinct()
     out = (
         objects.join(last.withColumnRenamed("target", "ord"), ["process_id", "ord"], "left")
-        .join(defaults.withColumnRenamed("target", "ord"), ["process_id", "ord"], "left")
+        .join(shuffled(defaults).withColumnRenamed("target", "ord"), ["process_id", "ord"], "left")
     )
     prev = (
         F.when(F.col("has_prev"), F.col("w_prev"))

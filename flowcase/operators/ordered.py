@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from flowcase.session import shuffled
+
 CHUNK = 4096
 # Levels of blocks over the chunk totals before a plain per-key window takes over.
 LEVELS = 1
@@ -39,7 +41,7 @@ def running_counts(
     """
     maxima = dict(maxima or {})
     size = chunk or CHUNK
-    staged = df.withColumn("_chunk", F.floor(F.col(pos) / F.lit(size)))
+    staged = shuffled(df).withColumn("_chunk", F.floor(F.col(pos) / F.lit(size)))
     for name, flag in flags.items():
         staged = staged.withColumn(f"_f_{name}", F.coalesce(flag, F.lit(False)).cast("long"))
     for name, expr in maxima.items():

@@ -18,7 +18,7 @@ from flowcase.operators import cases as C
 from flowcase.operators import graph as G
 from flowcase.operators import grid as R
 from flowcase.operators.sheets import sheet_table as _sheet_table
-from flowcase.session import land
+from flowcase.session import land, shuffled
 from flowcase.sources.tables import input_state, read_table
 
 
@@ -33,7 +33,7 @@ class GridModel:
     @cached_property
     def rows(self) -> DataFrame:
         distinct = land(R.distinct_rows(self.sheet_cells), "distinct_rows")
-        return land(R.with_row_counts(distinct), "sheet_rows")
+        return shuffled(land(R.with_row_counts(distinct), "sheet_rows"))
 
     @cached_property
     def blocks(self) -> DataFrame:
@@ -42,12 +42,12 @@ class GridModel:
     @cached_property
     def headers(self) -> DataFrame:
         """Block headers, landed because making objects unique reads them several times."""
-        return land(R.block_headers(self.rows, self.layout), "block_headers")
+        return shuffled(land(R.block_headers(self.rows, self.layout), "block_headers"))
 
     @cached_property
     def objects(self) -> DataFrame:
         """Unique objects, landed because the adjacency and the steps both read them."""
-        return land(R.unique_objects(self.headers), "unique_objects")
+        return shuffled(land(R.unique_objects(self.headers), "unique_objects"))
 
     @cached_property
     def owners(self) -> DataFrame:
@@ -63,22 +63,22 @@ class GridModel:
 
     @cached_property
     def adjacency(self) -> DataFrame:
-        return land(G.object_adjacency(self.objects, self.relations), "object_adjacency")
+        return shuffled(land(G.object_adjacency(self.objects, self.relations), "object_adjacency"))
 
     @cached_property
     def rewired(self) -> DataFrame:
-        return land(G.rewire_rules(self.adjacency), "rewired_objects")
+        return shuffled(land(G.rewire_rules(self.adjacency), "rewired_objects"))
 
     @cached_property
     def order(self) -> DataFrame:
         """Walk positions, landed so that each graph is walked once."""
-        return land(G.process_order(self.rewired, self.marker), "process_order")
+        return shuffled(land(G.process_order(self.rewired, self.marker), "process_order"))
 
     @cached_property
     def steps(self) -> DataFrame:
         """Ordered steps (with their application), landed because cases, labels and payloads all read them."""
         carried = self.objects.select("process_id", "ord", "block_no", "object_id", "name", "type")
-        return land(C.process_steps(carried, self.role_app, self.order), "process_steps")
+        return shuffled(land(C.process_steps(carried, self.role_app, self.order), "process_steps"))
 
 
 _MODELS: dict[tuple, GridModel] = {}

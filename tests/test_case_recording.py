@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flowcase.operators import cases as C
 from flowcase.plans import case_jobs
 from flowcase.plans.case_runs import CaseRuns, create_all_cases
+from flowcase.session import land
 from flowcase.sources.tables import read_table
 
 
@@ -27,6 +28,27 @@ def test_outcomes_of_a_small_run(spark):
     }
 
 
+def stored_tables(spark, *schemas):
+    return [land(spark.createDataFrame([], schema)) for schema in schemas]
+
+
+def test_outcomes_are_joined_without_sending_a_table_through_the_driver(spark):
+    tables = stored_tables(
+        spark, "process_id string, tcid int, description string, applications array<string>",
+        "process_id string, issue_key string", "seq long, path string", "description string",
+    )
+    plan = C.creation_outcomes(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_cases_are_built_without_sending_a_table_through_the_driver(spark):
+    header = "process_id string, tcid int, summary string, description string, account string, responsible string, location string, applications array<string>, applications_text string"
+    steps, cases = stored_tables(spark, "process_id string, step_no int, step string", header)
+    for built in (C.case_payloads(steps, cases), C.import_rows(steps, cases)):
+        plan = built._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def failing(requests, run, share=3):
     """Made-up receipts: every third request of a run fails."""
     key = F.when(F.col("tcid") % share != 0, F.concat_ws("-", F.lit("NEW"), F.lit(run), F.col("tcid")))

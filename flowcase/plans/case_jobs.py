@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowcase.operators import cases as C
 from flowcase.plans.grid_jobs import GridModel
-from flowcase.session import run_dir
+from flowcase.session import run_dir, shuffled
 from flowcase.sinks.csv_import import export_layout, import_csv_sink, label_width, read_import_csv
 from flowcase.sinks.requests import creation_requests
 from flowcase.sources.tables import input_state, read_table
@@ -43,8 +43,8 @@ def build_cases(
     processes = C.process_ids(cells)
     pending = C.pending_processes(processes, registry)
     if created is not None:
-        pending = pending.join(created.select("process_id"), "process_id", "left_anti")
-    grid = GridModel(cells.join(pending.select("process_id"), "process_id", "left_semi"))
+        pending = pending.join(shuffled(created).select("process_id"), "process_id", "left_anti")
+    grid = GridModel(cells.join(shuffled(pending).select("process_id"), "process_id", "left_semi"))
     steps = grid.steps
     cases = C.case_ids(pending, steps)
     header = C.case_header(
@@ -54,7 +54,7 @@ def build_cases(
         C.process_url(processes, registry),
         C.case_applications(steps),
     )
-    steps = steps.join(cases.select("process_id"), "process_id", "left_semi")
+    steps = steps.join(shuffled(cases).select("process_id"), "process_id", "left_semi")
     return CaseModel(steps, cases, header, C.import_rows(steps, header), C.case_payloads(steps, header, project))
 
 

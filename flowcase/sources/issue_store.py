@@ -24,7 +24,7 @@ from flowcase.versions import Change, Version, VersionedTables
 ISSUES, BAD_FETCHES, FILES = "issues", "bad_fetches", "files"
 
 # Input bytes for each bucket.
-BUCKET_BYTES = 256 << 20
+BUCKET_BYTES = 64 << 20
 
 COLUMNS = ["issue_key", "fetch_id", "fetched_at", "fields", "n_fetches", "first_fetched_at", "source", MEMBERS]
 

@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_buckets(rows: DataFrame, parent: str, key: str, count: int) -> str:
-    """Write ``rows``, partitioned by ``key`` into ``count`` parts, below ``parent`` and return the folder."""
+    """Write ``rows``, partitioned by ``key`` into ``count`` parts, below ``parent`` and return the folder.
+
+    Values are written without dictionaries, which cost more time than they
+    save room where most values are texts of their own.
+    """
     name = f"bucketed_{uuid.uuid4().hex}_{count}"
-    rows.write.bucketBy(count, key).option("path", f"{parent}/{name}").saveAsTable(name)
+    rows.write.bucketBy(count, key).options(path=f"{parent}/{name}", **{"parquet.enable.dictionary": "false"}).saveAsTable(name)
     return f"{parent}/{name}"
 
 

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from flowcase.functions.issue import with_members
+from flowcase.functions.issue import is_json_object, with_members
 from flowcase.operators import reports as R
 from flowcase.sources.issue_store import ISSUES, IssueStore
 from flowcase.sources.issues import current_issues, quarantine
@@ -42,6 +42,14 @@ def test_a_rerun_reads_new_files_only_and_equals_a_full_run(spark, sf0001, folde
     assert rows(store.read(ISSUES, first), ["issue_key"])  # earlier readers keep their version
 
 
+def test_only_whole_json_objects_are_valid(spark):
+    # Texts made up for the test, most of them broken on purpose.
+    valid = ['{}', ' {"a": 1}\n', '{"a": {"b": [1, {}]}, "": "x"}', '{"a": "😀"}']
+    broken = ['{"a": 1},0]', '{"a": 1}]', '{},{}', '{} x', '{"a": 1', "{'a': 1}", '{"a": NaN}', '[{}]', 'null', 'null,{}', '5', '', None]
+    texts = spark.createDataFrame([(t,) for t in valid + broken], "fields string")
+    assert [r.fields for r in texts.where(is_json_object()).collect()] == valid
+
+
 def test_a_replaced_file_starts_anew(spark, folder):
     def fetched(key: str, times: int):
         one = spark.range(times).select(

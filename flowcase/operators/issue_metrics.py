@@ -63,16 +63,15 @@ def approx_resolution_percentiles(current: DataFrame, accuracy: int = 10000) ->
 
 
 def approx_link_targets(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per project: issue count and an HyperLogLog++ estimate of distinct related keys."""
-    per_issue = current.select(I.project_key().alias("project"), I.all_related_keys().alias("keys"))
-    issues = per_issue.groupBy("project").agg(F.count(F.lit(1)).alias("n_issues"))
-    targets = (
-        per_issue.select("project", F.explode("keys").alias("target"))
-        .groupBy("project")
-        .agg(F.approx_count_distinct("target", rsd).alias("distinct_targets"))
-    )
-    return issues.join(targets, issues["project"].eqNullSafe(targets["project"]), "left").select(
-        issues["project"], "n_issues", F.coalesce("distinct_targets", F.lit(0)).alias("distinct_targets")
+    """Per project: issue count and an HyperLogLog++ estimate of distinct related keys.
+
+    An issue without related keys keeps one row, with no position, so both
+    figures come from one pass in which each payload's links are read once.
+    """
+    targets = current.select(I.project_key().alias("project"), F.posexplode_outer(I.all_related_keys()).alias("pos", "target"))
+    first_of_issue = F.coalesce("pos", F.lit(0)) == 0
+    return targets.groupBy("project").agg(
+        F.count(F.when(first_of_issue, 1)).alias("n_issues"), F.approx_count_distinct("target", rsd).alias("distinct_targets")
     )
 
 

@@ -190,6 +190,22 @@ def test_release_digest_escapes_text(spark):
     assert d.html.index("R-1") < d.html.index("R-2")
 
 
+def test_link_targets_are_estimated_in_one_pass(spark):
+    def links(*keys):
+        return [{"outwardIssue": {"key": k}} for k in keys]
+
+    current = current_members(fetches(spark, [
+        ("A-1", {"project": {"key": "A"}, "issuelinks": links("B-1", "B-2")}, T0),
+        ("A-2", {"project": {"key": "A"}, "issuelinks": links("B-2"), "subtasks": [{"key": "A-3"}]}, T0),
+        ("A-3", {"project": {"key": "A"}}, T0),
+        ("C-1", {"project": {"key": "C"}, "issuelinks": []}, T0),
+        ("D-1", {"issuelinks": links("B-1")}, T0),
+    ]))
+    found = M.approx_link_targets(current)
+    assert {tuple(r) for r in found.collect()} == {("A", 3, 3), ("C", 1, 0), (None, 1, 1)}
+    assert "Join" not in found._jdf.queryExecution().toString()
+
+
 def test_approximate_aggregates_are_within_bounds(spark, sf001):
     from flowcase.plans import issue_jobs
 

@@ -3,9 +3,9 @@
 Many small graphs live in one DataFrame keyed by ``process_id``.  Edges point
 at object *names*, which may repeat and may form cycles.  Adjacency and
 rewiring are joins and aggregates; the walk, reachability and cycle search are
-sequential per graph and run as one ``applyInPandas`` task per process over
-the few narrow columns a graph needs (names and neighbour lists), never over
-the cell rows.  A graph comes from one sheet, whose format ends at about a
+sequential per graph and run over the few narrow columns a graph needs (names
+and neighbour lists), never over the cell rows.  A task goes through its
+graphs one after the other (see :func:`search_graphs`).  A graph comes from one sheet, whose format ends at about a
 million rows, and each search takes linear time.
 """
 
@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -160,6 +163,36 @@ def start_nodes(rewired: DataFrame, marker: str = START_MARKER) -> DataFrame:
 
 # --------------------------------------------------------------------------- per-graph algorithms
 
+# Rows in one batch of results.
+BATCH_ROWS = 10_000
+
+
+def graphs_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each graph as its process and one tuple per further column.
+
+    The rows come sorted by process, the first column, and a batch may end inside a graph.
+    """
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for process, objects in groupby(rows, key=itemgetter(0)):
+        yield process, *list(zip(*objects, strict=True))[1:]
+
+
+def search_graphs(objects: DataFrame, search: Callable[..., Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """The rows that ``search`` finds in each graph of ``objects``, whose first two columns are process_id and ord.
+
+    ``search`` gets the process and one tuple per further column, in ``ord``
+    order.  Most graphs are small, so a call of Spark's for each would cost
+    more than the search; here a task streams its graphs through one call.
+    """
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for graph in graphs_of(batches) for row in search(*graph))
+        for part in batched(rows, BATCH_ROWS):
+            columns = zip(zip(*part, strict=True), schema, strict=True)
+            yield pa.record_batch([pa.array(values, f.type) for values, f in columns], schema=schema)
+
+    types = ", ".join(f"{f.name} {'string' if f.type == pa.string() else 'int' if f.type == pa.int32() else 'long'}" for f in schema)
+    return objects.repartition("process_id").sortWithinPartitions("process_id", "ord").mapInArrow(found, types)
+
 
 def walk_order(names: list, prevs: list, nexts: list, starts: list[int]) -> list[int]:
     """Objects of one graph in the order in which the process runs, as positions in ``ord`` order.
@@ -192,34 +225,18 @@ def walk_order(names: list, prevs: list, nexts: list, starts: list[int]) -> list
     return [*placed, *(i for i in range(len(names)) if i not in placed)]
 
 
-def _graph_lists(pdf: pd.DataFrame):
-    pdf = pdf.sort_values("ord", kind="stable").reset_index(drop=True)
-    names = pdf["name"].tolist()
-    prevs = [list(x) if x is not None else [] for x in pdf["prev"].tolist()]
-    nexts = [list(x) if x is not None else [] for x in pdf["next"].tolist()]
-    return pdf, names, prevs, nexts
-
-
-def _walk_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf, names, prevs, nexts = _graph_lists(pdf)
-    starts = [i for i, s in enumerate(pdf["is_start"].tolist()) if s]
-    order = walk_order(names, prevs, nexts, starts)
-    return pd.DataFrame(
-        {
-            "process_id": pdf["process_id"].iloc[order].tolist(),
-            "ord": pdf["ord"].iloc[order].astype("int32").tolist(),
-            "walk_pos": list(range(len(order))),
-        }
-    )
+def _walk(process: str, ords: tuple, names: tuple, prevs: tuple, nexts: tuple, is_start: tuple) -> Iterator[tuple]:
+    order = walk_order(names, prevs, nexts, [i for i, s in enumerate(is_start) if s])
+    return ((process, ords[i], at) for at, i in enumerate(order))
 
 
-WALK_SCHEMA = "process_id string, ord int, walk_pos int"
+WALK_SCHEMA = pa.schema([("process_id", pa.string()), ("ord", pa.int32()), ("walk_pos", pa.int32())])
 
 
 def process_order(rewired: DataFrame, marker: str = START_MARKER) -> DataFrame:
     """``(process_id, ord, walk_pos)``: each object's 0-based position in its graph's walk."""
     graph = rewired.select("process_id", "ord", "name", "prev", "next", start_flag(marker).alias("is_start"))
-    return graph.groupBy("process_id").applyInPandas(_walk_group, WALK_SCHEMA)
+    return search_graphs(graph, _walk, WALK_SCHEMA)
 
 
 def reachable_from(names: list, nexts: list, starts: list[int]) -> list[bool]:
@@ -246,23 +263,21 @@ def reachable_from(names: list, nexts: list, starts: list[int]) -> list[bool]:
     return seen
 
 
-def _unreachable_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf, names, _prevs, nexts = _graph_lists(pdf)
-    starts = [i for i, s in enumerate(pdf["is_start"].tolist()) if s]
-    if not starts:
-        return pdf.iloc[0:0][["process_id", "object_id", "name", "type"]]
-    seen = reachable_from(names, nexts, starts)
-    return pdf.loc[[not x for x in seen], ["process_id", "object_id", "name", "type"]]
+def _unreachable(process: str, _ords: tuple, ids: tuple, names: tuple, types: tuple, nexts: tuple, is_start: tuple) -> Iterator[tuple]:
+    starts = [i for i, s in enumerate(is_start) if s]
+    seen = reachable_from(names, nexts, starts) if starts else [True] * len(names)
+    return ((process, ids[i], names[i], types[i]) for i, reached in enumerate(seen) if not reached)
+
+
+UNREACHABLE_SCHEMA = pa.schema([(name, pa.string()) for name in ("process_id", "object_id", "name", "type")])
 
 
 def process_reachability(rewired: DataFrame, marker: str = START_MARKER) -> DataFrame:
     """Objects no start object reaches, for processes that have a start object."""
     graph = rewired.select(
-        "process_id", "object_id", "ord", "name", "type", "prev", "next", start_flag(marker).alias("is_start")
-    )
-    return graph.groupBy("process_id").applyInPandas(
-        _unreachable_group, "process_id string, object_id string, name string, type string"
+        "process_id", "ord", "object_id", "name", "type", "next", start_flag(marker).alias("is_start")
     )
+    return search_graphs(graph, _unreachable, UNREACHABLE_SCHEMA)
 
 
 def objects_on_cycles(names: list, nexts: list) -> int:
@@ -332,15 +347,14 @@ def objects_on_cycles(names: list, nexts: list) -> int:
     return on_cycle
 
 
-def _cycle_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf, names, _prevs, nexts = _graph_lists(pdf)
+def _cycles(process: str, _ords: tuple, names: tuple, nexts: tuple) -> list[tuple]:
     count = objects_on_cycles(names, nexts)
-    if count == 0:
-        return pd.DataFrame({"process_id": pd.Series([], dtype=object), "cycle_objects": pd.Series([], dtype="int64")})
-    return pd.DataFrame({"process_id": [pdf["process_id"].iloc[0]], "cycle_objects": [count]})
+    return [(process, count)] if count else []
+
+
+CYCLES_SCHEMA = pa.schema([("process_id", pa.string()), ("cycle_objects", pa.int64())])
 
 
 def process_cycles(rewired: DataFrame) -> DataFrame:
     """Processes whose successor graph has a directed cycle, with the objects on cycles."""
-    graph = rewired.select("process_id", "ord", "name", "prev", "next")
-    return graph.groupBy("process_id").applyInPandas(_cycle_group, "process_id string, cycle_objects long")
+    return search_graphs(rewired.select("process_id", "ord", "name", "next"), _cycles, CYCLES_SCHEMA)

@@ -80,28 +80,33 @@ def relation_column(relation: str) -> str:
 
 
 def distinct_rows(sheet_cells: DataFrame) -> DataFrame:
-    """One row per (process_id, row_no), repeated copies dropped, with c0..c2 and the cell count."""
-    return sheet_cells.dropDuplicates(["process_id", "row_no"]).select(
+    """One whole row per (process_id, row_no), repeated copies dropped."""
+    return sheet_cells.dropDuplicates(["process_id", "row_no"]).select("process_id", "sheet", "row_no", "cells")
+
+
+def leading_cells(sheet_cells: DataFrame) -> DataFrame:
+    """One row per (process_id, row_no) with c0..c2 and the cell count, all that objects are read from.
+
+    The cells are taken out before repeated copies are dropped, so that the
+    rest of a row is never moved.
+    """
+    return sheet_cells.select(
         "process_id",
-        "sheet",
         "row_no",
-        "cells",
         F.try_element_at("cells", F.lit(1)).alias("c0"),
         F.try_element_at("cells", F.lit(2)).alias("c1"),
         F.try_element_at("cells", F.lit(3)).alias("c2"),
         F.size("cells").alias("n_cells"),
-    )
+    ).dropDuplicates(["process_id", "row_no"])
 
 
 def with_row_counts(rows: DataFrame) -> DataFrame:
-    """Add the sheet's width and running counts to :func:`distinct_rows` output.
+    """Add the sheet's width and running counts to :func:`leading_cells` output.
 
     ``width`` is the widest row of the process (the width of its padded
     sheet); ``marks`` counts the Group marker rows at or before the row and
     ``remarks`` the owner rows, both computed without a per-process window
-    (see :mod:`flowcase.operators.ordered`).  The per-chunk totals read only
-    the narrow columns, so when ``rows`` is a stored table the second read
-    skips the cells.
+    (see :mod:`flowcase.operators.ordered`).
     """
     return running_counts(
         rows,
@@ -114,7 +119,7 @@ def with_row_counts(rows: DataFrame) -> DataFrame:
 
 def cell_rows(sheet_cells: DataFrame) -> DataFrame:
     """One row per (process_id, row_no), with c0..c2, the sheet's width and running counts."""
-    return with_row_counts(distinct_rows(sheet_cells))
+    return with_row_counts(leading_cells(sheet_cells))
 
 
 def _is_marker() -> F.Column:

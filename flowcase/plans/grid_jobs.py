@@ -32,7 +32,7 @@ class GridModel:
 
     @cached_property
     def rows(self) -> DataFrame:
-        distinct = land(R.distinct_rows(self.sheet_cells), "distinct_rows")
+        distinct = land(R.leading_cells(self.sheet_cells), "distinct_rows")
         return shuffled(land(R.with_row_counts(distinct), "sheet_rows"))
 
     @cached_property

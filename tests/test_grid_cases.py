@@ -174,6 +174,25 @@ def test_no_start_keeps_ord_order_and_cycles_are_found(spark):
     assert [(r.process_id, r.cycle_objects) for r in G.process_cycles(df).collect()] == [("q", 4)]
 
 
+def test_graphs_cut_by_batches_are_searched_whole(spark):
+    chain = [(f"p{k}", f"o{i}", i, f"{'MCO ' if i == 2 else ''}{i}", "Function", [] if i == 2 else ["x"], [["1"], [], ["MCO 2", "0"]][i])
+             for k in range(5) for i in range(3)]
+    df = spark.createDataFrame([*chain, ("p4", "far", 3, "Far", "Event", ["x"], [])], OBJ)
+    key, was = "spark.sql.execution.arrow.maxRecordsPerBatch", spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set(key, "2")
+    try:
+        walks = G.process_order(df)
+        found = {r.process_id: r.o for r in walks.orderBy("walk_pos").groupBy("process_id").agg(
+            F.array_sort(F.collect_list(F.struct("walk_pos", "ord"))).getField("ord").alias("o")).collect()}
+        assert found == {"p4": [2, 0, 1, 3]} | {f"p{k}": [2, 0, 1] for k in range(4)}
+        assert [tuple(r) for r in G.process_reachability(df).collect()] == [("p4", "far", "Far", "Event")]
+        assert {(r.process_id, r.cycle_objects) for r in G.process_cycles(df).collect()} == {(f"p{k}", 1) for k in range(5)}
+    finally:
+        spark.conf.set(key, was)
+    plan = walks._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan  # one call for a task's graphs, not one for each
+
+
 def test_steps_are_numbered_without_gaps_per_process(spark, sf001):
     from flowcase.plans import grid_jobs
 
